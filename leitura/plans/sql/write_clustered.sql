@@ -1,0 +1,2 @@
+-- requires: best_row_per_key, clean_students, weighted_indicator, distinct_directory, unpivot_municipal_targets, unpivot_state_targets, unpivot_national_targets, consolidated_municipality
+SELECT ano, count(*) AS linhas FROM consolidated_municipality GROUP BY ano
