@@ -99,12 +99,13 @@ def best_student_rows(alunos: DataFrame) -> DataFrame:
     return keep_best(alunos.select(*STUDENT_COLUMNS), STUDENT_KEY, student_order())
 
 
-def flag_students(rows: DataFrame) -> DataFrame:
-    """Attendance, booklet, validity and literacy flags of student records."""
+def flag_students(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Attendance, booklet, validity and literacy flags of student records
+    (the 13 cleaned columns, plus ``keep``)."""
     df = rows.withColumn("alfabetizado_original", official_flag("alfabetizado"))
     df = flag_valid(df, ["presenca", "preenchimento_caderno"])
     df = flag_threshold(df, "proficiencia", CUTOFF, "alfabetizado_calculado")
-    return df.select(*CLEAN_STUDENT_COLUMNS)
+    return df.select(*CLEAN_STUDENT_COLUMNS, *keep)
 
 
 def clean_students(alunos: DataFrame) -> DataFrame:

@@ -1,0 +1,111 @@
+"""Aggregates kept current over the best-record change log.
+
+Every signed change row contributes ``sinal`` times its values, so the
+running sums equal the sums over the current best records. The running
+table is keyed by (ano, id_municipio, rede): small, rewritten whole on each
+micro-batch (complete mode), and the indicator and the yearly quality
+counts are read from it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leitura.functions import ratio_percent
+from leitura.plans.literacy import INDICATOR_COLUMNS, flag_students
+from leitura.streaming.dedup import CHANGE_SCHEMA, SIGN
+
+GROUP = ["ano", "id_municipio", "rede"]
+
+
+def signed_sums(changes: DataFrame) -> DataFrame:
+    """Running sums per (ano, id_municipio, rede) over signed change rows.
+
+    Besides counts, each weighted sum carries the net number of non-NULL
+    contributions, so a sum with no contribution reads back as NULL just as
+    in the batch indicator.
+    """
+    df = flag_students(changes, keep=(SIGN,))
+    s = F.col(SIGN)
+    valid = F.col("registro_valido")
+    w = F.col("peso_aluno")
+    total = F.when(valid, w).otherwise(F.lit(0.0))
+    success = F.when(valid & F.col("alfabetizado_calculado"), w).otherwise(F.lit(0.0))
+    differ = F.col("alfabetizado_original") != F.col("alfabetizado_calculado")
+    zero = F.lit(0)
+    return df.groupBy(*GROUP).agg(
+        F.sum(s).alias("n"),
+        F.sum(F.when(valid, s).otherwise(zero)).alias("n_validos"),
+        F.sum(F.when(differ, s).otherwise(zero)).alias("n_divergentes"),
+        F.sum(s * F.coalesce(total, F.lit(0.0))).alias("peso_total_soma"),
+        F.sum(F.when(total.isNotNull(), s).otherwise(zero)).alias("peso_total_n"),
+        F.sum(s * F.coalesce(success, F.lit(0.0))).alias("peso_alf_soma"),
+        F.sum(F.when(success.isNotNull(), s).otherwise(zero)).alias("peso_alf_n"),
+    )
+
+
+def maintain_sums(
+    spark: SparkSession,
+    change_log: str,
+    snapshot: str,
+    checkpoint: str,
+    available_now: bool = True,
+):
+    """Start the streaming query that keeps ``snapshot`` equal to the signed
+    sums over ``change_log``. Each micro-batch rewrites the (small) snapshot
+    with the complete running table."""
+    changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(change_log)
+
+    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(snapshot)
+
+    w = (
+        signed_sums(changes)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_snapshot)
+    )
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()
+
+
+def indicator_from_sums(sums: DataFrame) -> DataFrame:
+    """The weighted indicator of the current best records."""
+    live = sums.where(F.col("n") > 0)
+    pt = F.when(F.col("peso_total_n") > 0, F.col("peso_total_soma"))
+    pa = F.when(F.col("peso_alf_n") > 0, F.col("peso_alf_soma"))
+    return live.select(
+        *GROUP,
+        F.col("n").cast("long").alias("qtd_alunos"),
+        pt.alias("peso_total"),
+        pa.alias("peso_alfabetizados"),
+    ).withColumn("indicador_alfabetizacao", ratio_percent("peso_alfabetizados", "peso_total")).select(*INDICATOR_COLUMNS)
+
+
+def quality_from_sums(sums: DataFrame) -> DataFrame:
+    """Yearly validity and disagreement counts of the current best records."""
+    live = sums.where(F.col("n") > 0)
+    units = (
+        live.groupBy("ano", "id_municipio")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("ano")
+        .agg(F.count(F.when(F.col("id_municipio").isNotNull() & (F.col("n") > 0), F.lit(1))).alias("municipios"))
+    )
+    years = live.groupBy("ano").agg(
+        F.sum("n").cast("long").alias("total_alunos"),
+        F.sum("n_validos").cast("long").alias("alunos_validos"),
+        F.sum("n_divergentes").cast("long").alias("divergencias"),
+    )
+    return (
+        years.join(units, years["ano"].eqNullSafe(units["ano"]), "left")
+        .select(
+            years["ano"],
+            "total_alunos",
+            "alunos_validos",
+            (F.col("total_alunos") - F.col("alunos_validos")).alias("alunos_invalidos"),
+            ratio_percent("alunos_validos", "total_alunos").alias("pct_validos"),
+            "divergencias",
+            F.coalesce(F.col("municipios"), F.lit(0)).cast("long").alias("municipios"),
+        )
+    )
