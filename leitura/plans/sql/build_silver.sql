@@ -1,0 +1,11 @@
+-- requires: best_row_per_key, clean_students, weighted_indicator, yearly_quality, distinct_directory, unpivot_municipal_targets, unpivot_state_targets, unpivot_national_targets, consolidated_municipality, clean_state_results
+SELECT 'alunos_tratados' AS tabela, (SELECT count(*) FROM clean_students) AS linhas
+UNION ALL SELECT 'municipio_tratado', (SELECT count(*) FROM municipio)
+UNION ALL SELECT 'uf_tratado', (SELECT count(*) FROM clean_state_results)
+UNION ALL SELECT 'diretorio_municipio_tratado', (SELECT count(*) FROM distinct_directory)
+UNION ALL SELECT 'meta_municipio_tratada', (SELECT count(*) FROM unpivot_municipal_targets)
+UNION ALL SELECT 'meta_brasil_tratada', (SELECT count(*) FROM unpivot_national_targets)
+UNION ALL SELECT 'meta_uf_tratada', (SELECT count(*) FROM unpivot_state_targets)
+UNION ALL SELECT 'indicador_municipio', (SELECT count(*) FROM weighted_indicator)
+UNION ALL SELECT 'controle_qualidade_ano', (SELECT count(*) FROM yearly_quality)
+UNION ALL SELECT 'consolidado_municipio', (SELECT count(*) FROM consolidated_municipality)

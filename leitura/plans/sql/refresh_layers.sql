@@ -1,0 +1,2 @@
+-- requires: build_silver, build_gold
+SELECT * FROM build_silver UNION ALL SELECT * FROM build_gold
