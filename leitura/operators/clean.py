@@ -70,8 +70,13 @@ def keep_best(
     depend on row order or partitioning. Catalyst plans ``row_number() = 1``
     as a partial top-1 before the shuffle and a final top-1 after it, so a
     hot key is reduced on the map side instead of landing whole in one task.
+
+    A 64-bit hash of the keys leads the window partition spec. It does not
+    change the groups (it is a function of the keys) but gives the sorts a
+    discriminating 8-byte prefix: keys that share long common prefixes
+    (student ids) would otherwise force a full row comparison each time.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
