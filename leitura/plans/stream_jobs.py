@@ -20,7 +20,7 @@ from leitura.plans.queries import busiest_state, students_of_state
 from leitura.plans.sources import EVENTS, Sources
 from leitura.sources.workspace import run_dir
 from leitura.streaming import aggregates
-from leitura.streaming.dedup import LANDED_SCHEMA, best_record_changes, merge_redeliveries
+from leitura.streaming.dedup import LANDED_SCHEMA, merge_redeliveries
 from leitura.streaming.events import (
     DECODED_COLUMNS,
     LANDED_COLUMNS,
@@ -200,23 +200,8 @@ def redelivery_report(spark: SparkSession, root: str) -> DataFrame:
 def _maintain(spark: SparkSession, root: str, label: str) -> DataFrame:
     """Run the two streaming stages (best-record change log, then running
     sums) over everything available; returns the running sums."""
-    base = run_dir(spark, label)
-    change_log = f"{base}/silver/alunos_streaming_mudancas"
-    snapshot = f"{base}/silver/alunos_streaming_somas"
     events = event_stream(spark, root, f"{EVENTS}.parquet")
-    rows, _ = decode(events)
-    q = (
-        best_record_changes(rows.select(*LANDED_COLUMNS))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{base}/checkpoints/changes")
-        .trigger(availableNow=True)
-        .start(change_log)
-    )
-    q.awaitTermination()
-    q2 = aggregates.maintain_sums(spark, change_log, snapshot, f"{base}/checkpoints/sums")
-    q2.awaitTermination()
-    return spark.read.parquet(snapshot)
+    return aggregates.run_best_record_pipeline(spark, events, run_dir(spark, label) + "/silver")
 
 
 def stream_indicator(spark: SparkSession, root: str) -> DataFrame:

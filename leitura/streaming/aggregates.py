@@ -109,3 +109,38 @@ def quality_from_sums(sums: DataFrame) -> DataFrame:
             F.coalesce(F.col("municipios"), F.lit(0)).cast("long").alias("municipios"),
         )
     )
+
+
+def run_best_record_pipeline(spark: SparkSession, events: DataFrame, base: str, available_now: bool = True) -> DataFrame:
+    """Run both streaming stages over a stream of delivered messages:
+    decodable records -> best-record change log (keyed state) -> running
+    sums. Folders and checkpoints live under ``base``; re-running resumes.
+    Returns the running sums as last written."""
+    from leitura.streaming.dedup import best_record_changes
+    from leitura.streaming.events import LANDED_COLUMNS, decode_events
+
+    change_log = f"{base}/alunos_streaming_mudancas"
+    snapshot = f"{base}/alunos_streaming_somas"
+    rows, _ = decode_events(events)
+    w = (
+        best_record_changes(rows.select(*LANDED_COLUMNS))
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{base}/_checkpoints/changes")
+    )
+    q = (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")).start(change_log)
+    q.awaitTermination()
+    q2 = maintain_sums(spark, change_log, snapshot, f"{base}/_checkpoints/sums", available_now)
+    q2.awaitTermination()
+    return spark.read.parquet(snapshot)
+
+
+def current_best(spark: SparkSession, change_log: str) -> DataFrame:
+    """The best records as of the change log: rows whose signed count is
+    positive."""
+    from leitura.streaming.dedup import CHANGE_SCHEMA, SIGN
+
+    cols = [f.name for f in CHANGE_SCHEMA.fields if f.name != SIGN]
+    log = spark.read.schema(CHANGE_SCHEMA).parquet(change_log)
+    # Group on a NULL-safe, NaN-safe image of the row.
+    return log.groupBy(*cols).agg(F.sum(SIGN).alias("__n")).where(F.col("__n") > 0).drop("__n")
