@@ -140,8 +140,11 @@ def _is_partitioned(spark: SparkSession, path: str, column: str) -> bool:
 
 
 def warehouse(spark: SparkSession) -> str:
-    """Folder of the managed layer databases, under the shared folder."""
-    return f"{shared_dir(spark)}/leitura/warehouse"
+    """Folder for the layer databases created by this application, under the
+    shared folder. A persistent catalog keeps a database (and its location)
+    once created; a catalog that lives only as long as the application gets
+    fresh folders, so it never meets tables left by an earlier application."""
+    return f"{shared_dir(spark)}/leitura/warehouse/{spark.sparkContext.applicationId}"
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
