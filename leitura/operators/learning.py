@@ -21,6 +21,7 @@ from leitura.functions import ratio_percent, round2, safe_ratio
 from leitura.operators import metrics
 from leitura.plans import literacy as lit
 from leitura.plans.sources import Sources
+from leitura.sources.workspace import materialize
 
 MUNICIPAL = lit.MUNICIPAL_NETWORK
 
@@ -136,10 +137,11 @@ def vulnerability_clusters(spark: SparkSession, root: str, k: int = 5, year: int
     src = Sources(spark, root)
     feats = municipal_features(lit.clean_students(src.alunos), year)
     complete = feats.where(F.col("indicador_alfabetizacao").isNotNull() & F.col("media_proficiencia").isNotNull() & F.col("pct_validos").isNotNull())
+    # The statistics and the iterations reuse the features; write them once
+    # to the shared folder so the student scan runs once.
+    complete = materialize(complete, "vulnerability_clusters/features")
     z = standardize(complete, CLUSTER_FEATURES)
-    # The iterations reuse the features; cut the lineage at the shared
-    # checkpoint folder so the student scan runs once.
-    z = z.select("id_municipio", *[f"z_{c}" for c in CLUSTER_FEATURES]).checkpoint()
+    z = materialize(z.select("id_municipio", *[f"z_{c}" for c in CLUSTER_FEATURES]), "vulnerability_clusters/standardized")
     grouped = cluster_profiles(z, [f"z_{c}" for c in CLUSTER_FEATURES], k)
     return grouped.select("id_municipio", F.col("grupo").cast("int").alias("grupo"))
 
@@ -157,9 +159,8 @@ def held_out(id_col: str = "id_municipio") -> Column:
     return F.substring(F.col(id_col), -1, 1).isin("0", "1", "2")
 
 
-def risk_features(src: Sources, base_year: int = 2023) -> DataFrame:
+def risk_features(src: Sources, clean: DataFrame, base_year: int = 2023) -> DataFrame:
     """Features of each municipality from ``base_year`` or fixed attributes."""
-    clean = lit.clean_students(src.alunos)
     feats = municipal_features(clean, base_year)
     pub = (
         lit.clean_municipal_results(src.municipio)
@@ -178,12 +179,12 @@ def risk_features(src: Sources, base_year: int = 2023) -> DataFrame:
     return feats.join(pub, "id_municipio", "full").join(geo, "id_municipio", "left")
 
 
-def risk_labels(src: Sources, year: int = 2024) -> DataFrame:
+def risk_labels(src: Sources, clean: DataFrame, year: int = 2024) -> DataFrame:
     """Municipalities with a ``year`` targets-versus-results row; at risk
     when the target was not reached."""
-    from leitura.plans.queries import _targets_vs_results
-
-    tvr = _targets_vs_results(src).where(F.col("ano") == F.lit(year))
+    targets = lit.latest_target(lit.unpivot_municipal_targets(src.meta_municipio))
+    tvr = lit.targets_vs_results(lit.weighted_indicator(clean), targets, lit.distinct_directory(src.diretorio))
+    tvr = tvr.where(F.col("ano") == F.lit(year))
     return tvr.groupBy("id_municipio").agg(F.max((~F.col("atingiu_meta")).cast("int")).alias("label"))
 
 
@@ -191,12 +192,17 @@ def target_risk_model(spark: SparkSession, root: str, seed: int = 11) -> DataFra
     """Risk (0 to 1) of missing the 2024 municipal target, learnt from 2023
     features on the training municipalities and scored on all."""
     src = Sources(spark, root)
-    data = risk_labels(src).join(risk_features(src), "id_municipio", "left")
+    # Labels and features both start from the cleaned rows; the rows the
+    # model needs are written once (only the two years' records).
+    clean = materialize(
+        lit.clean_students(src.alunos).where(F.col("ano").isin(2023, 2024)), "target_risk_model/alunos_tratados"
+    )
+    data = risk_labels(src, clean).join(risk_features(src, clean), "id_municipio", "left")
     for c in RISK_NUMERIC:
         data = data.withColumn(c, F.col(c).cast("double"))
     data = data.withColumn("nome_regiao", F.coalesce(F.col("nome_regiao"), F.lit("?")))
     data = data.withColumn("conjunto", F.when(held_out(), F.lit("teste")).otherwise(F.lit("treino")))
-    data = data.checkpoint()
+    data = materialize(data, "target_risk_model/data")
     imputed = [f"i_{c}" for c in RISK_NUMERIC]
     stages = [
         Imputer(inputCols=RISK_NUMERIC, outputCols=imputed, strategy="median"),

@@ -12,6 +12,7 @@ from leitura.operators import joins, metrics, quality, sketches
 from leitura.operators.clean import official_flag
 from leitura.plans import literacy as lit
 from leitura.plans.sources import Sources
+from leitura.sources.workspace import materialize
 
 # ------------------------------------------------------------ shared steps
 
@@ -537,10 +538,11 @@ def constraint_checks(spark: SparkSession, root: str) -> DataFrame:
     """Violations of declared uniqueness, not-null and referential rules on
     the silver tables."""
     src = Sources(spark, root)
-    clean = _clean(src)
+    # Several rules read the cleaned rows and the indicator: compute each once.
+    clean = materialize(_clean(src), "constraint_checks/alunos_tratados")
     tables = {
         "alunos_tratados": clean,
-        "indicador_municipio": lit.weighted_indicator(clean),
+        "indicador_municipio": materialize(lit.weighted_indicator(clean), "constraint_checks/indicador_municipio"),
         "diretorio_municipio_tratado": _directory(src),
         "municipio_tratado": lit.clean_municipal_results(src.municipio),
     }
@@ -558,8 +560,11 @@ def _metric_rows(one_row: DataFrame, table: str) -> DataFrame:
 def gold_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Row, NULL and duplicate-key counts of the two main gold tables."""
     src = Sources(spark, root)
-    tvr = _targets_vs_results(src)
-    evo = _evolution(src)
+    # Both gold tables start from the indicator: compute it once.
+    indicator = materialize(_indicator(src), "gold_quality_report/indicador_municipio")
+    directory = _directory(src)
+    tvr = lit.targets_vs_results(indicator, _latest(src), directory)
+    evo = lit.indicator_evolution(indicator, directory)
     parts = [
         _metric_rows(quality.null_profile(tvr, TVR_NULL_COLUMNS), "metas_resultados_municipio"),
         _metric_rows(quality.repeated_keys(tvr, ["ano", "id_municipio"]), "metas_resultados_municipio"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +28,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/leitura/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh folder of the shared folder and
+    return it read back.
+
+    Used where several branches of one job read the same intermediate:
+    Spark cannot share a shuffle between branches that prune different
+    columns, so the intermediate is computed once and re-read (column
+    pruning still applies to the re-reads). This also cuts the lineage, so
+    a lost executor recomputes from the written files, not from the sources.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
