@@ -36,12 +36,13 @@ def quantiles_by(
     by: Sequence[str],
     column: str,
     probabilities: Mapping[str, float],
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Per group: exact count ``n`` and approximate quantiles of ``column``.
 
-    With ``accuracy`` A the rank error is at most n / A, far inside 1% of
-    n for the default.
+    With ``accuracy`` A the rank error is at most n / A: the default keeps
+    it ten times inside 1% of n, while each map task's partial sketch stays
+    small (its size grows with A) however many rows the group has.
     """
     names = list(probabilities)
     probs = [float(probabilities[k]) for k in names]

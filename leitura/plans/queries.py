@@ -342,6 +342,16 @@ def national_indicator(spark: SparkSession, root: str, networks: tuple[str, ...]
     )
 
 
+def school_indicator(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted literacy rate by year, school and network (with the school's
+    municipality), the finest grain the student records support."""
+    clean = _clean(Sources(spark, root))
+    return metrics.weighted_rate(clean, ["ano", "id_municipio", "id_escola", "rede"]).select(
+        "ano", "id_municipio", "id_escola", "rede", "qtd_alunos", "peso_total", "peso_alfabetizados",
+        "indicador_alfabetizacao",
+    )
+
+
 def state_indicator(spark: SparkSession, root: str) -> DataFrame:
     """Weighted rate by year, state and network from student rows.
 
