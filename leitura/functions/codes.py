@@ -32,8 +32,16 @@ def code_is_one(c: Column | str) -> Column:
     numeral equal to 1; false for any other integer numeral; NULL for NULL
     and for text that is not an integer numeral ('x', '', '1.0').
     """
-    t = strip_ws(c)
-    return F.when(t.rlike(_ONE), F.lit(True)).when(t.rlike(_INTEGER), F.lit(False))
+    raw = _col(c)
+    t = strip_ws(raw)
+    # Almost every value is exactly '1' or '0': decide those by equality and
+    # leave the regular expressions to the rest.
+    return (
+        F.when(raw == F.lit("1"), F.lit(True))
+        .when(raw == F.lit("0"), F.lit(False))
+        .when(t.rlike(_ONE), F.lit(True))
+        .when(t.rlike(_INTEGER), F.lit(False))
+    )
 
 
 def decode_label(c: Column | str, mapping: Mapping[str, str]) -> Column:
