@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from leitura.functions import at_least, code_is_one, decode_label, numeral_to_double, round2, strip_ws
 from leitura.plans.literacy import NETWORK_LABELS

@@ -4,9 +4,7 @@ refresh: reruns, untouched partitions, skips and replacement."""
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import functions as F
 
 from leitura.plans import layers
 from leitura.sources.catalog import ensure_database, register_external

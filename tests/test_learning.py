@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
-from leitura.operators import learning
+from leitura.plans import models as learning
 from leitura.plans import queries
 from leitura.plans.sources import Sources
 from tests.conftest import data_dir

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leitura.plans import literacy as lit
 from leitura.streaming import aggregates
 from leitura.streaming.dedup import merge_redeliveries
-from leitura.streaming.events import EVENT_SCHEMA, LANDED_COLUMNS, RECORD_FIELDS, decode_events, encode_events
+from leitura.streaming.events import EVENT_SCHEMA, LANDED_COLUMNS, decode_events, encode_events
 from leitura.streaming.landing import event_stream, land_events
 from tests import golden
 from tests.helpers import rows_of
