@@ -131,3 +131,16 @@ def test_stream_dedup_matches_batch(spark, base):
     # A restart with no new input changes nothing.
     again = aggregates.run_best_record_pipeline(spark, event_stream(spark, src, max_files_per_trigger=1), f"{base}/silver")
     assert rows_of(again) == rows_of(sums)
+
+
+def test_published_events_decode_to_the_sample(spark, sf001):
+    from leitura.plans import queries, stream_jobs
+
+    stamp = "2025-03-03T05:31:47"
+    events = stream_jobs.publish_events(spark, sf001, sigla_uf="EW", ano=2024, limite=300, stamp=stamp)
+    assert events.count() == 300
+    assert {(r.attr_uf, r.attr_ano) for r in events.select("attr_uf", "attr_ano").distinct().collect()} == {("EW", "2024")}
+    decoded, bad = decode_events(events.withColumn("message_id", F.lit(0).cast("long")).withColumn("publish_time", F.current_timestamp()))
+    assert bad.count() == 0
+    sample = queries.bounded_sample(spark, sf001, sigla_uf="EW", ano=2024, limite=300)
+    assert rows_of(decoded.select(*LANDED_COLUMNS)) == rows_of(sample.withColumn("ts_submissao", F.lit(stamp)))
