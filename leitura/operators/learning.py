@@ -48,7 +48,8 @@ def lloyd_fixed_point(
 ) -> DataFrame:
     """Polish a k-means solution until every row's nearest group mean is its
     own group's mean (a fixed point of Lloyd's algorithm), keeping every
-    group non-empty. Each round collects only k means to the driver."""
+    group non-empty. Each iteration collects only the k means to the Spark
+    driver."""
     k = len(centers)
     for _ in range(max_rounds):
         assigned = _assign(df, cols, centers, out)

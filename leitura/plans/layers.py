@@ -4,7 +4,7 @@ registration, the ten silver tables and the three gold tables.
 Each layer is written as catalog tables and re-read by the next step, so a
 later step never recomputes an earlier one and no table is read before the
 step writing it has finished. Reports are lazy DataFrames over the written
-tables (row counts come from the Parquet files, not from the driver).
+tables (row counts come from the Parquet files, not from the Spark driver).
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Learning jobs of the literacy pipeline: vulnerability profiles of
 municipal networks (k-means) and the risk of missing a municipal target (a
-classifier judged on held-out municipalities).
+classifier evaluated on held-out municipalities).
 
 Features are built with DataFrame aggregates from the student records, so
 the heavy work is the same partial + final aggregation as the indicator;

@@ -4,7 +4,7 @@ returns a lazy DataFrame over them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leitura.functions import asc_nulls_last_all, ratio_percent, round2
@@ -426,7 +426,7 @@ def cutoff_divergence_by_municipality(spark: SparkSession, root: str) -> DataFra
     )
 
 
-def _valid_scored() -> "F.Column":
+def _valid_scored() -> Column:
     p = F.col("proficiencia")
     return F.col("registro_valido") & p.isNotNull() & ~F.isnan(p)
 

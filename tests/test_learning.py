@@ -1,4 +1,4 @@
-"""Approximate aggregates and learning jobs, judged against brute force."""
+"""Approximate aggregates and learning jobs, checked against brute force."""
 
 from __future__ import annotations
 
