@@ -88,3 +88,26 @@ def test_refresh_is_repeatable(spark, sf0001):
     parts = {p.name for p in os.scandir(spark.sql("DESCRIBE TABLE EXTENDED silver.consolidado_municipio")
                                          .where("col_name = 'Location'").first().data_type.replace("file:", ""))}
     assert any(p.startswith("ano=") for p in parts)
+
+
+def test_clustered_files_cover_disjoint_municipality_ranges(spark, sf001, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from leitura.plans import queries
+    from leitura.sources.writers import cluster
+
+    out = str(tmp_path / "consolidado")
+    df = queries.consolidated_municipality(spark, sf001)
+    cluster(df, "ano", ["id_municipio", "sigla_uf", "rede"], files_per_partition=6).write.partitionBy("ano").parquet(out)
+    for year_dir in glob.glob(f"{out}/ano=*"):
+        ranges = []
+        for f in glob.glob(f"{year_dir}/*.parquet"):
+            meta = pq.ParquetFile(f).metadata
+            col = [meta.schema.column(i).name for i in range(meta.num_columns)].index("id_municipio")
+            stats = [meta.row_group(g).column(col).statistics for g in range(meta.num_row_groups)]
+            ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
+        ranges.sort()
+        assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:])), ranges
+    assert rows_of(spark.read.parquet(out).select(*df.columns)) == rows_of(df)
