@@ -27,18 +27,20 @@ def spark(tmp_path_factory):
         sys.path.insert(0, str(REPO))
     from pyspark.sql import SparkSession
 
-    ckpt = tmp_path_factory.mktemp("checkpoints")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("leitura-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", str(ckpt))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Jobs write under the shared checkpoint folder; give the session a
+    # fresh local one only when none is configured.
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
