@@ -63,3 +63,13 @@ def test_trend_label_sign(spark, odd):
         | ((F.col("situacao_evolucao") == "ESTAVEL") & (F.col("variacao_pontos") != 0))
     )
     assert wrong.count() == 0
+
+
+def test_duplicate_key_counts(spark):
+    from leitura.operators.quality import duplicate_key_stats, repeated_keys
+
+    rows = [("k1", 1, "a"), ("k1", 1, "a"), ("k1", 1, "b"), ("k2", 1, "a"), (None, 1, "a"), (None, 1, "c")]
+    df = spark.createDataFrame(rows, "id string, ano int, v string")
+    got = duplicate_key_stats(df, ["id", "ano"]).first()
+    assert tuple(got) == (3, 2, 3, 1)  # keys, keys on several rows, surplus rows, repeated rows
+    assert repeated_keys(df, ["id", "ano"]).first()[0] == 2

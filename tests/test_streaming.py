@@ -144,3 +144,27 @@ def test_published_events_decode_to_the_sample(spark, sf001):
     assert bad.count() == 0
     sample = queries.bounded_sample(spark, sf001, sigla_uf="EW", ano=2024, limite=300)
     assert rows_of(decoded.select(*LANDED_COLUMNS)) == rows_of(sample.withColumn("ts_submissao", F.lit(stamp)))
+
+
+def test_redelivered_records_land_whole_and_dedup_to_one(spark, base):
+    """200 made-up records delivered as 546 messages (1 to 5 copies each,
+    two years mixed in each file) plus one malformed line."""
+    src = f"{base}/events"
+    copies = [5 if i < 20 else 1 if i < 40 else 4 if i < 93 else 2 for i in range(200)]
+    messages = []
+    for i, n in enumerate(copies):
+        rec = _record(2023 + i % 2, str(1 + i % 3), f"s{i}", 700.0 + i % 90, 1.0)
+        messages += [(i, _payload(rec))] * n
+    assert len(messages) == 546
+    half = len(messages) // 2
+    _write_events(spark, src, messages[:half])
+    _write_events(spark, src, messages[half:] + [(999, b'{"ano": 2024, "id_aluno": ')])
+    ckpt, bronze, quarantine = f"{base}/ckpt", f"{base}/bronze", f"{base}/quarantine"
+    run = land_events(event_stream(spark, src, max_files_per_trigger=1), bronze, quarantine, ckpt, idle_timeout=None)
+    assert (run.landed, run.quarantined) == (546, 1)
+    landed = spark.read.parquet(bronze)
+    assert landed.count() == 546
+    assert merge_redeliveries(landed.select(*LANDED_COLUMNS)).count() == 200
+    again = land_events(event_stream(spark, src), bronze, quarantine, ckpt, idle_timeout=None)
+    assert (again.landed, again.quarantined) == (0, 0)
+    assert spark.read.parquet(bronze).count() == 546
