@@ -366,6 +366,31 @@ def state_indicator(spark: SparkSession, root: str) -> DataFrame:
     return df.select("ano", "sigla_uf", "rede", "qtd_alunos", "peso_total", "peso_alfabetizados", "indicador_alfabetizacao")
 
 
+def municipality_vs_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each municipal indicator row beside its state's student-weighted rate
+    for the same year and network, and the gap in points.
+
+    Both rates come from one set of per-municipality weighted sums: the
+    municipal rate directly, the state rate by rolling the sums up through
+    the directory. A municipality missing from the directory has no state
+    rate.
+    """
+    src = Sources(spark, root)
+    sums = _fine_sums(_clean(src))
+    states = lit.unit_attribute(src.diretorio, "sigla_uf")
+    with_state = joins.enrich(sums, states, ["id_municipio"])
+    state_rate = (
+        metrics.rollup_rate(with_state.where(F.col("sigla_uf").isNotNull()), ["ano", "sigla_uf", "rede"])
+        .select("ano", "sigla_uf", "rede", F.col("indicador_alfabetizacao").alias("indicador_uf"))
+    )
+    local = with_state.withColumn("indicador_alfabetizacao", ratio_percent("peso_alfabetizados", "peso_total"))
+    out = local.join(state_rate, ["ano", "sigla_uf", "rede"], "left")
+    return out.select(
+        "ano", "id_municipio", "sigla_uf", "rede", "indicador_alfabetizacao", "indicador_uf",
+        round2(F.col("indicador_alfabetizacao") - F.col("indicador_uf")).alias("diferenca_uf"),
+    )
+
+
 def network_inequality(spark: SparkSession, root: str) -> DataFrame:
     """Weighted rate by region and network, each network's share of the
     region's weight and its gap to the region's overall rate."""
