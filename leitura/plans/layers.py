@@ -174,57 +174,103 @@ GOLD_TABLES = ["metas_resultados_municipio", "evolucao_indicador_municipio", "re
 CONSOLIDATED_CLUSTER = ["id_municipio", "sigla_uf", "rede"]
 
 
-def build_silver(spark: SparkSession, bronze: dict[str, DataFrame], database: str = SILVER) -> DataFrame:
+def run_waves(waves: list[list[tuple[str, object]]], max_workers: int = 4) -> None:
+    """Run steps wave by wave; the steps of one wave are independent and run
+    as concurrent Spark jobs. A wave starts only after the previous one has
+    finished; if a step fails, the rest of its wave finishes, no later wave
+    starts, and the first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    for wave in waves:
+        if len(wave) == 1:
+            wave[0][1]()
+            continue
+        with ThreadPoolExecutor(max_workers=min(max_workers, len(wave))) as pool:
+            futures = [(name, pool.submit(step)) for name, step in wave]
+        errors = [f.exception() for _, f in futures if f.exception() is not None]
+        if errors:
+            raise errors[0]
+
+
+def build_silver(
+    spark: SparkSession, bronze: dict[str, DataFrame], database: str = SILVER, max_workers: int = 4
+) -> DataFrame:
     """Replace the ten silver tables from the bronze tables in ``bronze``
     (keyed by source name). The cleaned students are written once and
     re-read for the indicator and the quality table; the consolidated table
-    is partitioned by year and clustered. Returns (tabela, linhas)."""
+    is partitioned by year and clustered. Independent tables are written
+    concurrently. Returns (tabela, linhas)."""
     ensure_database(spark, database, f"{warehouse(spark)}/{database}.db")
 
     def t(name: str) -> str:
         return f"{database}.{name}"
 
-    replace_table(lit.clean_students(bronze[STUDENTS]), t("alunos_tratados"))
-    replace_table(lit.clean_municipal_results(bronze[MUNICIPAL_RESULTS]), t("municipio_tratado"))
-    replace_table(lit.clean_state_results(bronze[STATE_RESULTS]), t("uf_tratado"))
-    replace_table(lit.distinct_directory(bronze[DIRECTORY]), t("diretorio_municipio_tratado"))
-    replace_table(lit.unpivot_municipal_targets(bronze[MUNICIPAL_TARGETS]), t("meta_municipio_tratada"))
-    replace_table(lit.unpivot_national_targets(bronze[NATIONAL_TARGETS]), t("meta_brasil_tratada"))
-    replace_table(lit.unpivot_state_targets(bronze[STATE_TARGETS]), t("meta_uf_tratada"))
-    clean = spark.table(t("alunos_tratados"))
-    replace_table(lit.weighted_indicator(clean), t("indicador_municipio"))
-    replace_table(lit.yearly_quality(clean), t("controle_qualidade_ano"))
-    consolidated = lit.consolidated_municipality(
-        spark.table(t("indicador_municipio")),
-        spark.table(t("municipio_tratado")),
-        spark.table(t("diretorio_municipio_tratado")),
-        spark.table(t("meta_municipio_tratada")),
-        spark.table(t("meta_uf_tratada")),
-        spark.table(t("meta_brasil_tratada")),
+    def step(df_fn, name):
+        return (name, lambda: replace_table(df_fn(), t(name)))
+
+    def consolidated() -> None:
+        df = lit.consolidated_municipality(
+            spark.table(t("indicador_municipio")),
+            spark.table(t("municipio_tratado")),
+            spark.table(t("diretorio_municipio_tratado")),
+            spark.table(t("meta_municipio_tratada")),
+            spark.table(t("meta_uf_tratada")),
+            spark.table(t("meta_brasil_tratada")),
+        )
+        write_clustered(df, t("consolidado_municipio"), "ano", CONSOLIDATED_CLUSTER)
+
+    run_waves(
+        [
+            [
+                step(lambda: lit.clean_students(bronze[STUDENTS]), "alunos_tratados"),
+                step(lambda: lit.clean_municipal_results(bronze[MUNICIPAL_RESULTS]), "municipio_tratado"),
+                step(lambda: lit.clean_state_results(bronze[STATE_RESULTS]), "uf_tratado"),
+                step(lambda: lit.distinct_directory(bronze[DIRECTORY]), "diretorio_municipio_tratado"),
+                step(lambda: lit.unpivot_municipal_targets(bronze[MUNICIPAL_TARGETS]), "meta_municipio_tratada"),
+                step(lambda: lit.unpivot_national_targets(bronze[NATIONAL_TARGETS]), "meta_brasil_tratada"),
+                step(lambda: lit.unpivot_state_targets(bronze[STATE_TARGETS]), "meta_uf_tratada"),
+            ],
+            [
+                step(lambda: lit.weighted_indicator(spark.table(t("alunos_tratados"))), "indicador_municipio"),
+                step(lambda: lit.yearly_quality(spark.table(t("alunos_tratados"))), "controle_qualidade_ano"),
+            ],
+            [("consolidado_municipio", consolidated)],
+        ],
+        max_workers,
     )
-    write_clustered(consolidated, t("consolidado_municipio"), "ano", CONSOLIDATED_CLUSTER)
     return _counts(spark, database, SILVER_TABLES)
 
 
-def build_gold(spark: SparkSession, silver: str = SILVER, database: str = GOLD) -> DataFrame:
+def build_gold(spark: SparkSession, silver: str = SILVER, database: str = GOLD, max_workers: int = 4) -> DataFrame:
     """Replace the three gold tables from the silver tables; the state
-    summary is computed from the freshly written targets table. Returns
-    (tabela, linhas)."""
+    summary is computed from the freshly written targets table, the other
+    two concurrently. Returns (tabela, linhas)."""
     ensure_database(spark, database, f"{warehouse(spark)}/{database}.db")
-    indicator = spark.table(f"{silver}.indicador_municipio")
-    directory = spark.table(f"{silver}.diretorio_municipio_tratado")
-    latest = lit.latest_target(spark.table(f"{silver}.meta_municipio_tratada"))
-    replace_table(lit.targets_vs_results(indicator, latest, directory), f"{database}.metas_resultados_municipio")
-    replace_table(lit.indicator_evolution(indicator, directory), f"{database}.evolucao_indicador_municipio")
-    replace_table(
-        lit.state_summary(spark.table(f"{database}.metas_resultados_municipio")), f"{database}.resumo_uf"
+
+    def targets() -> None:
+        indicator = spark.table(f"{silver}.indicador_municipio")
+        latest = lit.latest_target(spark.table(f"{silver}.meta_municipio_tratada"))
+        directory = spark.table(f"{silver}.diretorio_municipio_tratado")
+        replace_table(lit.targets_vs_results(indicator, latest, directory), f"{database}.metas_resultados_municipio")
+
+    def evolution() -> None:
+        indicator = spark.table(f"{silver}.indicador_municipio")
+        directory = spark.table(f"{silver}.diretorio_municipio_tratado")
+        replace_table(lit.indicator_evolution(indicator, directory), f"{database}.evolucao_indicador_municipio")
+
+    def summary() -> None:
+        replace_table(lit.state_summary(spark.table(f"{database}.metas_resultados_municipio")), f"{database}.resumo_uf")
+
+    run_waves(
+        [[("metas_resultados_municipio", targets), ("evolucao_indicador_municipio", evolution)], [("resumo_uf", summary)]],
+        max_workers,
     )
     return _counts(spark, database, GOLD_TABLES)
 
 
 def refresh(spark: SparkSession, bronze: dict[str, DataFrame]) -> DataFrame:
-    """Rebuild silver, then gold, in order. A failing step raises at once, so
-    later steps do not run; tables already replaced keep their new content.
+    """Rebuild silver, then gold, in order. A failing step raises, so later
+    steps do not run; tables already replaced keep their new content.
     Returns the row counts of all thirteen tables."""
     silver = build_silver(spark, bronze)
     gold = build_gold(spark)

@@ -111,3 +111,23 @@ def test_clustered_files_cover_disjoint_municipality_ranges(spark, sf001, tmp_pa
         ranges.sort()
         assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:])), ranges
     assert rows_of(spark.read.parquet(out).select(*df.columns)) == rows_of(df)
+
+
+def test_failing_step_stops_later_waves():
+    from leitura.plans.layers import run_waves
+
+    ran = []
+
+    def ok(name):
+        return (name, lambda: ran.append(name))
+
+    def boom():
+        raise RuntimeError("step failed")
+
+    try:
+        run_waves([[ok("a"), ("b", boom), ok("c")], [ok("d")]])
+    except RuntimeError as e:
+        assert str(e) == "step failed"
+    else:
+        raise AssertionError("the failure was not raised")
+    assert sorted(ran) == ["a", "c"]
