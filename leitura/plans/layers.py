@@ -27,7 +27,7 @@ from leitura.plans.sources import (
     STUDENTS,
 )
 from leitura.sources.catalog import ensure_database, register_external
-from leitura.sources.tables import source_scan, table_path
+from leitura.sources.tables import is_folder, source_scan, table_path
 from leitura.sources.workspace import shared_dir
 from leitura.sources.writers import count_written, replace_table, write_bronze, write_clustered
 
@@ -126,10 +126,7 @@ def register(
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+    return is_folder(spark, path)
 
 
 def _is_partitioned(spark: SparkSession, path: str, column: str) -> bool:

@@ -18,6 +18,7 @@ from leitura.operators import joins
 from leitura.plans import literacy as lit
 from leitura.plans.queries import busiest_state, students_of_state
 from leitura.plans.sources import EVENTS, Sources
+from leitura.sources.tables import stream_location
 from leitura.sources.workspace import run_dir
 from leitura.streaming import aggregates
 from leitura.streaming.dedup import LANDED_SCHEMA, merge_redeliveries
@@ -50,7 +51,7 @@ class StreamRun:
         self.base = base
 
     def land(self, root: str, idle_timeout: float | None, max_files_per_trigger: int | None = None):
-        events = event_stream(self.spark, root, f"{EVENTS}.parquet", max_files_per_trigger)
+        events = _events(self.spark, root, max_files_per_trigger)
         return land_events(events, self.bronze, self.quarantine, self.checkpoint, idle_timeout)
 
     def landed(self) -> DataFrame:
@@ -60,6 +61,11 @@ class StreamRun:
         return self.spark.read.schema(QUARANTINE_READ_SCHEMA).parquet(self.quarantine)
 
 
+def _events(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    folder, file_filter = stream_location(spark, root, EVENTS)
+    return event_stream(spark, folder, file_filter, max_files_per_trigger)
+
+
 def _decoded_batch(src: Sources) -> DataFrame:
     rows, _ = decode(src.eventos)
     return rows
@@ -200,7 +206,7 @@ def redelivery_report(spark: SparkSession, root: str) -> DataFrame:
 def _maintain(spark: SparkSession, root: str, label: str) -> DataFrame:
     """Run the two streaming stages (best-record change log, then running
     sums) over everything available; returns the running sums."""
-    events = event_stream(spark, root, f"{EVENTS}.parquet")
+    events = _events(spark, root)
     return aggregates.run_best_record_pipeline(spark, events, run_dir(spark, label) + "/silver")
 
 
