@@ -168,3 +168,45 @@ def test_redelivered_records_land_whole_and_dedup_to_one(spark, base):
     again = land_events(event_stream(spark, src), bronze, quarantine, ckpt, idle_timeout=None)
     assert (again.landed, again.quarantined) == (0, 0)
     assert spark.read.parquet(bronze).count() == 546
+
+
+def test_partial_best_agrees_with_spark_top1(spark):
+    """Made-up rows with ties, NULLs, NaNs and a hot NULL key."""
+    import random
+
+    from leitura.streaming import dedup
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        key = None if i % 3 == 0 else f"s{rng.randrange(40)}"
+        score = rng.choice([None, float("nan"), 743.0, 742.75, 700.0 + rng.randrange(5)])
+        rows.append(
+            (rng.choice([2023, 2024, None]), rng.choice(["1", "2", None]), rng.choice(["e1", "e2"]), key, "2",
+             rng.choice(["2", "3"]), rng.choice(["1", "0", "x", None]), "1", rng.choice(["1", "0"]), score,
+             rng.choice([None, 1.0, 2.5]), rng.choice(["2025-03-03T05:00:00", "2025-03-03T06:00:00", None]))
+        )
+    df = spark.createDataFrame(rows, dedup.LANDED_SCHEMA)
+    want = rows_of(merge_redeliveries(df))
+    pdf = df.toPandas()
+    pdf["__score_null"] = [r[9] is None for r in rows]
+    pdf["__weight_null"] = [r[10] is None for r in rows]
+    out = next(dedup._partial_best(iter([pdf])))
+    assert len(out) == len(want)
+    def restore(rec: dict) -> tuple:
+        out = []
+        for f in dedup.LANDED_SCHEMA.fields:
+            v = rec[f.name]
+            if f.name == "proficiencia":
+                v = None if rec["__score_null"] else float(v)
+            elif f.name == "peso_aluno":
+                v = None if rec["__weight_null"] else float(v)
+            elif v is None or (isinstance(v, float) and math.isnan(v)):
+                v = None
+            elif f.name == "ano":
+                v = int(v)
+            out.append(v)
+        return tuple(out)
+
+    back = spark.createDataFrame([restore(r) for r in out.to_dict("records")], dedup.LANDED_SCHEMA)
+    assert rows_of(back) == want
