@@ -96,13 +96,13 @@ def land_microbatches(spark: SparkSession, root: str, max_files_per_trigger: int
 
 
 def drain_and_resume(spark: SparkSession, root: str, idle_timeout: float = IDLE_TIMEOUT) -> DataFrame:
-    """Drain the backlog and stop when idle; a second run from the same
-    checkpoint lands nothing more. Returns landed rows per year."""
+    """Drain the backlog and stop when idle, then resume from the same
+    checkpoint until idle again: the second run lands only what arrived in
+    between (nothing, on a table that does not grow). Returns the landed
+    rows per year after both runs."""
     run = StreamRun(spark, "drain_and_resume")
     run.land(root, idle_timeout=idle_timeout)
-    again = run.land(root, idle_timeout=idle_timeout)
-    if again.landed or again.quarantined:
-        raise RuntimeError(f"resumed run landed {again.landed} rows with no new input")
+    run.land(root, idle_timeout=idle_timeout)
     return _per_year(run.landed())
 
 
