@@ -82,11 +82,11 @@ def replace_indicator_table(spark: SparkSession, root: str) -> DataFrame:
 def write_consolidated_clustered(spark: SparkSession, root: str) -> DataFrame:
     """Write the consolidated table partitioned by year and clustered by
     municipality, state and network; returns it counted per year."""
-    from leitura.plans.queries import consolidated_municipality
+    from leitura.plans.queries import consolidated_view
 
     ensure_database(spark, layers.SILVER, f"{layers.warehouse(spark)}/{layers.SILVER}.db")
     name = f"{layers.SILVER}.consolidado_municipio"
-    write_clustered(consolidated_municipality(spark, root), name, "ano", layers.CONSOLIDATED_CLUSTER)
+    write_clustered(consolidated_view(spark, root), name, "ano", layers.CONSOLIDATED_CLUSTER)
     return _per_year(spark.table(name))
 
 

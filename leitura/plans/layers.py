@@ -274,6 +274,26 @@ def refresh(spark: SparkSession, bronze: dict[str, DataFrame]) -> DataFrame:
     return silver.unionByName(gold)
 
 
+def publish(
+    df: DataFrame,
+    database: str,
+    table: str,
+    partition_by: str | None = None,
+    cluster_by: list[str] | None = None,
+) -> DataFrame:
+    """Replace ``database.table`` with ``df`` (partitioned and clustered when
+    asked) and return the table as written, in ``df``'s column order (a
+    partitioned table lists its partition column last)."""
+    spark = df.sparkSession
+    ensure_database(spark, database, f"{warehouse(spark)}/{database}.db")
+    name = f"{database}.{table}"
+    if cluster_by:
+        write_clustered(df, name, partition_by or "ano", cluster_by)
+    else:
+        replace_table(df, name, [partition_by] if partition_by else [])
+    return spark.table(name).select(*df.columns)
+
+
 def bronze_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The batch sources under ``root`` as bronze DataFrames."""
     from leitura.sources.tables import read_table

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leitura.functions import asc_nulls_last_all, ratio_percent, round2
 from leitura.operators import joins, metrics, quality, sketches
 from leitura.operators.clean import official_flag
+from leitura.plans import layers
 from leitura.plans import literacy as lit
 from leitura.plans.sources import Sources
 from leitura.sources.workspace import materialize
@@ -110,33 +111,40 @@ def best_row_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_students(spark: SparkSession, root: str) -> DataFrame:
-    """One cleaned, flagged row per student and year."""
-    return _clean(Sources(spark, root))
+    """One cleaned, flagged row per student and year; replaces
+    silver.alunos_tratados."""
+    return layers.publish(_clean(Sources(spark, root)), layers.SILVER, "alunos_tratados")
 
 
 def weighted_indicator(spark: SparkSession, root: str) -> DataFrame:
-    """Weighted literacy rate by year, municipality and network."""
-    return _indicator(Sources(spark, root))
+    """Weighted literacy rate by year, municipality and network; replaces
+    silver.indicador_municipio."""
+    return layers.publish(_indicator(Sources(spark, root)), layers.SILVER, "indicador_municipio")
 
 
 def yearly_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly validity and disagreement counts over cleaned rows."""
-    return lit.yearly_quality(_clean(Sources(spark, root)))
+    """Yearly validity and disagreement counts over cleaned rows; replaces
+    silver.controle_qualidade_ano."""
+    return layers.publish(lit.yearly_quality(_clean(Sources(spark, root))), layers.SILVER, "controle_qualidade_ano")
 
 
 def clean_municipal_results(spark: SparkSession, root: str) -> DataFrame:
-    """Published municipal results with fixed column types."""
-    return lit.clean_municipal_results(Sources(spark, root).municipio)
+    """Published municipal results with fixed column types; replaces
+    silver.municipio_tratado."""
+    df = lit.clean_municipal_results(Sources(spark, root).municipio)
+    return layers.publish(df, layers.SILVER, "municipio_tratado")
 
 
 def clean_state_results(spark: SparkSession, root: str) -> DataFrame:
-    """Key columns of published state results, state code normalised."""
-    return lit.clean_state_results(Sources(spark, root).uf)
+    """Key columns of published state results, state code normalised;
+    replaces silver.uf_tratado."""
+    return layers.publish(lit.clean_state_results(Sources(spark, root).uf), layers.SILVER, "uf_tratado")
 
 
 def distinct_directory(spark: SparkSession, root: str) -> DataFrame:
-    """The municipality directory without whole-row repeats."""
-    return _directory(Sources(spark, root))
+    """The municipality directory without whole-row repeats; replaces
+    silver.diretorio_municipio_tratado."""
+    return layers.publish(_directory(Sources(spark, root)), layers.SILVER, "diretorio_municipio_tratado")
 
 
 def decode_network(spark: SparkSession, root: str) -> DataFrame:
@@ -153,18 +161,23 @@ def decode_network(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpivot_municipal_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Long-form municipal targets with decoded network."""
-    return _municipal_targets(Sources(spark, root))
+    """Long-form municipal targets with decoded network; replaces
+    silver.meta_municipio_tratada."""
+    return layers.publish(_municipal_targets(Sources(spark, root)), layers.SILVER, "meta_municipio_tratada")
 
 
 def unpivot_state_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Long-form state targets with decoded network."""
-    return lit.unpivot_state_targets(Sources(spark, root).meta_uf)
+    """Long-form state targets with decoded network; replaces
+    silver.meta_uf_tratada."""
+    df = lit.unpivot_state_targets(Sources(spark, root).meta_uf)
+    return layers.publish(df, layers.SILVER, "meta_uf_tratada")
 
 
 def unpivot_national_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Long-form national targets with decoded network."""
-    return lit.unpivot_national_targets(Sources(spark, root).meta_brasil)
+    """Long-form national targets with decoded network; replaces
+    silver.meta_brasil_tratada."""
+    df = lit.unpivot_national_targets(Sources(spark, root).meta_brasil)
+    return layers.publish(df, layers.SILVER, "meta_brasil_tratada")
 
 
 def enrich_geography(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +232,16 @@ def attach_national_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consolidated_municipality(spark: SparkSession, root: str) -> DataFrame:
-    """The wide silver table: indicator, geography, results and targets."""
+    """The wide silver table: indicator, geography, results and targets;
+    replaces silver.consolidado_municipio, partitioned by year and
+    clustered by municipality, state and network."""
+    return layers.publish(
+        consolidated_view(spark, root), layers.SILVER, "consolidado_municipio", "ano", layers.CONSOLIDATED_CLUSTER
+    )
+
+
+def consolidated_view(spark: SparkSession, root: str) -> DataFrame:
+    """The consolidated rows, not written."""
     src = Sources(spark, root)
     return lit.consolidated_municipality(
         _indicator(src),
@@ -259,8 +281,9 @@ def target_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def targets_vs_results(spark: SparkSession, root: str) -> DataFrame:
-    """Municipal-network results against the latest target, with geography."""
-    return _targets_vs_results(Sources(spark, root))
+    """Municipal-network results against the latest target, with geography;
+    replaces gold.metas_resultados_municipio."""
+    return layers.publish(_targets_vs_results(Sources(spark, root)), layers.GOLD, "metas_resultados_municipio")
 
 
 def pair_periods(spark: SparkSession, root: str, before: int = 2023, after: int = 2024, network: str = lit.MUNICIPAL_NETWORK) -> DataFrame:
@@ -286,14 +309,17 @@ def trend_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def indicator_evolution(spark: SparkSession, root: str) -> DataFrame:
-    """Municipal-network change from 2023 to 2024 with geography and label."""
-    return _evolution(Sources(spark, root))
+    """Municipal-network change from 2023 to 2024 with geography and label;
+    replaces gold.evolucao_indicador_municipio."""
+    return layers.publish(_evolution(Sources(spark, root)), layers.GOLD, "evolucao_indicador_municipio")
 
 
 def state_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per year and state: municipalities compared, mean indicator and target,
-    and how many reached the target."""
-    return lit.state_summary(_targets_vs_results(Sources(spark, root)))
+    and how many reached the target; replaces gold.resumo_uf (computed from
+    the freshly written gold.metas_resultados_municipio)."""
+    tvr = targets_vs_results(spark, root)
+    return layers.publish(lit.state_summary(tvr), layers.GOLD, "resumo_uf")
 
 
 def slice_filter(

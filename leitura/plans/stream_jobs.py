@@ -172,10 +172,14 @@ def dedup_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_stream_students(spark: SparkSession, root: str) -> DataFrame:
     """Batch records and landed stream records merged into one cleaned row
-    per student and year."""
+    per student and year; replaces silver.alunos_tratados from both
+    sources."""
+    from leitura.plans import layers
+
     src = Sources(spark, root)
     stream_rows = _decoded_batch(src).select(*RECORD_FIELDS)
-    return lit.clean_students(src.alunos.select(*RECORD_FIELDS).unionByName(stream_rows))
+    merged = lit.clean_students(src.alunos.select(*RECORD_FIELDS).unionByName(stream_rows))
+    return layers.publish(merged, layers.SILVER, "alunos_tratados")
 
 
 def redelivery_report(spark: SparkSession, root: str) -> DataFrame:

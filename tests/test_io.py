@@ -99,7 +99,7 @@ def test_clustered_files_cover_disjoint_municipality_ranges(spark, sf001, tmp_pa
     from leitura.sources.writers import cluster
 
     out = str(tmp_path / "consolidado")
-    df = queries.consolidated_municipality(spark, sf001)
+    df = queries.consolidated_view(spark, sf001)
     cluster(df, "ano", ["id_municipio", "sigla_uf", "rede"], files_per_partition=6).write.partitionBy("ano").parquet(out)
     for year_dir in glob.glob(f"{out}/ano=*"):
         ranges = []
@@ -131,3 +131,20 @@ def test_failing_step_stops_later_waves():
     else:
         raise AssertionError("the failure was not raised")
     assert sorted(ran) == ["a", "c"]
+
+
+def test_jobs_replace_their_tables(spark, sf0001):
+    from leitura.plans import queries
+
+    for job, table in [
+        (queries.clean_students, "silver.alunos_tratados"),
+        (queries.weighted_indicator, "silver.indicador_municipio"),
+        (queries.unpivot_state_targets, "silver.meta_uf_tratada"),
+        (queries.state_summary, "gold.resumo_uf"),
+        (queries.consolidated_municipality, "silver.consolidado_municipio"),
+    ]:
+        out = job(spark, sf0001)
+        assert rows_of(out) == rows_of(spark.table(table).select(*out.columns))
+    assert spark.table("gold.metas_resultados_municipio").count() > 0
+    partitions = spark.sql("SHOW PARTITIONS silver.consolidado_municipio").collect()
+    assert len(partitions) >= 2
