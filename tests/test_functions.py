@@ -48,3 +48,34 @@ def test_decode_label_keeps_unknown(spark):
 def test_numeral_to_double(spark):
     df = spark.createDataFrame([("742.250000000",), ("1e3",), ("-.5",), ("abc",), ("NaN",), (" 1",), (None,)], "t string")
     assert [r[0] for r in df.select(numeral_to_double("t")).collect()] == [742.25, 1000.0, -0.5, None, None, None, None]
+
+
+def _expected_code(text):
+    """The rule in plain Python: strip Unicode white space; an integer
+    numeral equal to 1 is true, another integer numeral false, else unknown."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip()
+    if re.fullmatch(r"[+-]?[0-9]+", t):
+        return int(t) == 1
+    return None
+
+
+def test_code_is_one_matches_the_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Digits, signs, dots, letters and several kinds of white space.
+    alphabet = "0123456789+-.x1 \t  　"
+    texts = st.one_of(st.none(), st.text(alphabet=alphabet, max_size=5))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(texts, min_size=40, max_size=80))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "c string")
+        got = [r[0] for r in df.select(code_is_one("c")).collect()]
+        assert got == [_expected_code(v) for v in values]
+
+    check()
