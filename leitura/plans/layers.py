@@ -66,26 +66,37 @@ INGEST_REPORT = StructType(
 )
 
 
-def ingest(spark: SparkSession, manifest: list[SourceSpec], bronze_root: str) -> DataFrame:
+def ingest(
+    spark: SparkSession, manifest: list[SourceSpec], bronze_root: str, max_workers: int = 4
+) -> DataFrame:
     """Land each manifest source as bronze Parquet under ``bronze_root/<name>``.
 
     Sources are read with every column they have. Partitioned sources get
     Hive-style folders and a rerun replaces only the partitions present;
     NULL partition values are kept in the default partition. Skipped
     entries are reported with NULL rows. Row counts are observed during the
-    write itself. Returns the report (fonte, linhas, particionada, ignorada).
+    write itself. Sources are independent, so they are written as
+    concurrent Spark jobs; a failure is raised after the others finish.
+    Returns the report (fonte, linhas, particionada, ignorada) in manifest
+    order.
     """
-    rows = []
-    for spec in manifest:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def land(spec: SourceSpec) -> tuple:
         df = source_scan(spark, spec.source, spec.fmt)
         present = bool(spec.partition_column) and spec.partition_column in df.columns
         if spec.skip:
-            rows.append((spec.name, None, present, True))
-            continue
+            return (spec.name, None, present, True)
         observed, obs = count_written(df)
         partitioned = write_bronze(observed, f"{bronze_root}/{spec.name}", spec.partition_column)
-        rows.append((spec.name, int(obs.get["rows"]), partitioned, False))
-    return spark.createDataFrame(rows, INGEST_REPORT)
+        return (spec.name, int(obs.get["rows"]), partitioned, False)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(manifest)))) as pool:
+        futures = [pool.submit(land, spec) for spec in manifest]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return spark.createDataFrame([f.result() for f in futures], INGEST_REPORT)
 
 
 def register(
