@@ -9,6 +9,7 @@ operators  column-parameterised DataFrame operators (clean, reshape, join,
 sources    readers, writers and catalog registration of Parquet tables
 streaming  event encoding/decoding and Structured Streaming landing jobs
 plans      the literacy pipeline (bronze -> silver -> gold) and its queries
+config     session settings sized to the input, for whoever builds the session
 """
 
 __version__ = "0.1.0"
