@@ -148,3 +148,16 @@ def test_jobs_replace_their_tables(spark, sf0001):
     assert spark.table("gold.metas_resultados_municipio").count() > 0
     partitions = spark.sql("SHOW PARTITIONS silver.consolidado_municipio").collect()
     assert len(partitions) >= 2
+
+
+def test_ingest_raises_on_a_missing_source(spark, sf0001, tmp_path):
+    import pytest
+
+    bronze = str(tmp_path / "bronze")
+    manifest = [
+        layers.SourceSpec("uf", table_path(sf0001, "uf"), "ano"),
+        layers.SourceSpec("absent", str(tmp_path / "no_such_table.parquet"), "ano"),
+    ]
+    with pytest.raises(Exception):
+        layers.ingest(spark, manifest, bronze)
+    assert os.path.isdir(f"{bronze}/uf")
