@@ -7,7 +7,6 @@ it is not the first occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leitura.llm.repeats import Units, mark_repeats, mix, removed_units, slabs
+from leitura.llm.repeats import Units, mix, without_repeats
 
 ANCHOR_WORDS = 8
 
@@ -56,16 +55,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, id_col: str =
     """
     units = Words(min_words, min(ANCHOR_WORDS, min_words))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slabs(batches):
-            rows = [(len(gone), int(gone.sum()), b" ".join(compress(text.split(), ~gone))) for gone, text in zip(removed_units(batch, texts, units), texts)]
-            n_words, n_removed, kept = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept"],
-            )
+    def report(batch: pa.RecordBatch, texts: list[bytes], removed: list[np.ndarray]) -> pa.RecordBatch:
+        kept = [b" ".join(compress(text.split(), ~gone)) for text, gone in zip(texts, removed)]
+        counts = [pa.array([int(f(gone)) for gone in removed], pa.int64()) for f in (len, np.sum)]
+        return pa.RecordBatch.from_arrays([batch.column(0), *counts, pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return mark_repeats(docs, units, id_col, text_col).mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
+    return without_repeats(docs, units, id_col, text_col, "doc_id long, n_words long, n_removed long, kept string", report)
 
 
 def passage_report(spark: SparkSession, root: str) -> DataFrame:

@@ -6,12 +6,15 @@ the short gram inside it with the least hash. Equal windows have equal
 anchors, and neighbouring windows mostly share one, so a document becomes a
 short list of blocks of neighbouring windows. Then:
 
-1. blocks whose anchor no other document has are done with;
+1. blocks whose anchor no other document has are done with, where they are read;
 2. blocks that agree in full (from their first unit to their last) with one of
    an earlier document are repeats as a whole: this settles the inside of long
    copied passages and all but the first copy of any text;
 3. only blocks on the edge of a match are compared window by window.
 
+Texts are read again for each step rather than sent around; bit tables of a
+fixed size tell each reader what concerns it.
+
 No pairs of documents are ever listed. Each comparison is a grouping that
 keeps the smallest document id, summed up before rows are exchanged, so a
 passage in a third of all documents costs no more than any other.
@@ -22,13 +25,16 @@ Hashes stand for texts throughout: decisions rest on two of 64 bits each.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leitura.llm.tables import BitTable, build_table, once_per_text
+from leitura.sources.workspace import materialize
+
 #: Bytes of text worked on at a time; a longer document is taken whole.
 SLAB_BYTES = 2_000_000
 # An anchor's place rides in the low bits of its hash, to settle ties.
@@ -131,63 +137,109 @@ def _table(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: v.view("int64") if v.dtype == "uint64" else v for k, v in columns.items()})
 
 
-def _blocks(rows: DataFrame, units: Units) -> DataFrame:
+def _blocks(rows: DataFrame, units: Units, shared: BitTable) -> DataFrame:
+    """The blocks whose anchor is in the table."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slabs(batches):
             s = Slab(texts, units)
             ids = batch.column(0).to_numpy()
-            yield _table(anchor=s.anchor, whole=s.whole, doc_id=ids[s.doc], start=s.start.astype("int32"), count=s.count.astype("int32"))
+            i = np.flatnonzero(shared.has(s.anchor))
+            yield _table(
+                anchor=s.anchor[i], whole=s.whole[i], doc_id=ids[s.doc[i]], start=s.start[i].astype("int32"), count=s.count[i].astype("int32")
+            )
 
     return rows.mapInArrow(run, "anchor long, whole long, doc_id long, start int, count int")
 
 
-def _single_windows(rows: DataFrame, units: Units) -> DataFrame:
-    """The windows of the blocks listed in each row's ``blocks``."""
+def _place(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix(doc_id.astype("int64").view("uint64"), start.astype("uint64"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slabs(batches):
-            s = Slab(texts, units)
-            listed = batch.column(2)
-            block = listed.flatten()
-            start, count = (block.field(k).to_numpy().astype("int64") for k in ("start", "count"))
-            doc = np.repeat(np.arange(batch.num_rows), listed.value_lengths().to_numpy())
-            at = ranges(s.begin[doc] + start, count)
-            of = np.repeat(np.arange(len(doc)), count)
-            ids = batch.column(0).to_numpy()
-            yield _table(
-                anchor=block.field("anchor").to_numpy()[of], key=s.windows[at], doc_id=ids[doc[of]], start=(at - s.begin[doc[of]]).astype("int32")
-            )
 
-    return rows.mapInArrow(run, "anchor long, key long, doc_id long, start int")
+def _edge_windows(ids: np.ndarray, s: Slab, edges: BitTable) -> tuple[np.ndarray, ...]:
+    """Of the blocks in the table ``edges``: each window's anchor and hash, its
+    text and its start there."""
+    i = np.flatnonzero(edges.has(_place(ids[s.doc], s.start)))
+    at, block = ranges(s.at[i], s.count[i]), np.repeat(i, s.count[i])
+    return s.anchor[block], s.windows[at], s.doc[block], at - s.begin[s.doc[block]]
 
 
 def repeated_elsewhere(texts: DataFrame, units: Units) -> DataFrame:
     """(doc_id, start, count): runs of windows that an earlier document (by id)
     has too. ``texts`` has the columns doc_id and text, without NULL ids."""
-    blocks = _blocks(texts, units)
-    shared = blocks.groupBy("anchor").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    met = blocks.join(shared.drop("latest"), "anchor").checkpoint()
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, slab in slabs(batches):
+            s = Slab(slab, units)
+            yield once_per_text(s.anchor, s.doc)
+
+    met = materialize(_blocks(texts, units, build_table(texts, anchors, 2)), "repeat-blocks")
     firsts = met.groupBy("anchor", "whole").agg(F.min("doc_id").alias("first"))
-    settled = met.join(firsts, ["anchor", "whole"]).checkpoint()
+    settled = materialize(met.join(firsts, ["anchor", "whole"]).drop("whole"), "repeat-origins")
     copies = settled.where("doc_id > first").select("doc_id", "start", "count")
     # Of each kind of block the first is left. It may still share some windows
-    # with another kind under the same anchor that an earlier document has.
-    left = settled.where("doc_id = first")
-    mixed = left.where("doc_id > earliest").select("anchor").distinct()
-    edges = left.join(mixed, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("blocks"))
-    windows = _single_windows(texts.join(edges, "doc_id").select("doc_id", "text", "blocks"), units).checkpoint()
-    origin = windows.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"))
+    # with another kind under the same anchor.
+    left = settled.where("doc_id = first").select("anchor", "doc_id", "start")
+    mixed = left.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield _place(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+
+    edges = build_table(left.join(mixed, "anchor", "left_semi").select("doc_id", "start"), places)
+
+    def edge_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch, slab in slabs(batches):
+            _, key, doc, _ = _edge_windows(batch.column(0).to_numpy(), Slab(slab, units), edges)
+            yield once_per_text(key, doc)
+
+    twice = build_table(texts, edge_keys, 2)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, slab in slabs(batches):
+            ids = batch.column(0).to_numpy()
+            anchor, key, doc, start = _edge_windows(ids, Slab(slab, units), edges)
+            i = np.flatnonzero(twice.has(key))
+            yield _table(anchor=anchor[i], key=key[i], doc_id=ids[doc[i]], start=start[i].astype("int32"))
+
+    windows = materialize(texts.mapInArrow(run, "anchor long, key long, doc_id long, start int"), "repeat-edges")
+    origin = windows.groupBy("anchor", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     single = windows.join(origin, ["anchor", "key"]).where("doc_id > first").select("doc_id", "start", F.lit(1).alias("count"))
     return copies.unionByName(single)
 
 
-def mark_repeats(docs: DataFrame, units: Units, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, text, runs): each row with the runs of windows that earlier
-    documents have."""
+def without_repeats(
+    docs: DataFrame, units: Units, id_col: str, text_col: str, schema: str, report: Callable[[pa.RecordBatch, list[bytes], list[np.ndarray]], pa.RecordBatch]
+) -> DataFrame:
+    """What ``report`` makes of the rows, their texts and, for each text,
+    whether each of its units lies in a repeated window."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     runs = repeated_elsewhere(texts.where("doc_id is not null and text is not null"), units)
-    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    return texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
+    runs = materialize(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs")), "repeat-runs")
+
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield batch.column(0).to_numpy()
+
+    concerned = build_table(runs.select("doc_id"), ids)
+
+    # Only texts that share something have to meet their runs; the others are
+    # finished where they are read.
+    def pick(inside: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                key = batch.column(0).fill_null(0).to_numpy()
+                has = concerned.has(key) & batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array(has == inside))
+
+        return texts.mapInArrow(run, "doc_id long, text string")
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, slab in slabs(batches):
+            yield report(batch, slab, removed_units(batch, slab, units))
+
+    alone = pick(False).withColumn("runs", F.lit(None).cast("array<struct<start:int,count:int>>"))
+    return pick(True).join(runs, "doc_id", "left").unionByName(alone).mapInArrow(finish, schema)
 
 
 def removed_units(batch: pa.RecordBatch, texts: list[bytes], units: Units) -> list[np.ndarray]:

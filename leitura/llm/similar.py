@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from leitura.llm.graphs import connected_components
 from leitura.llm.passages import Words
 from leitura.llm.repeats import mix, refine, slabs
+from leitura.llm.tables import build_table, once_per_text
+from leitura.sources.workspace import materialize
 
 #: Frequencies are kept for so many groups of tokens, whatever the input.
 BUCKETS = 2**18
-#: Bits of the table that tells which tokens several texts have.
-SHARED_BITS = 2**26
 ORDERS = (np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 
@@ -85,23 +85,6 @@ def frequency_bands(texts: DataFrame) -> np.ndarray:
     return np.log2(np.maximum(total / max(total.mean(), 1), 1)).astype("uint64")
 
 
-def shared_table(values: DataFrame, column: str) -> np.ndarray:
-    """A table of SHARED_BITS bits with the bit of every value set."""
-    bit = F.pmod(F.col(column), F.lit(SHARED_BITS))
-    words = values.groupBy((F.floor(bit / 64)).cast("int").alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits")
-    )
-    found = words.toArrow()
-    table = np.zeros(SHARED_BITS // 64, "int64")
-    table[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return table.view("uint8")
-
-
-def _in_table(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    bit = (values % SHARED_BITS).astype("int64")
-    return (table[bit >> 3] >> (bit & 7).astype("uint8")) & 1 == 1
-
-
 def _nodes(texts: DataFrame) -> DataFrame:
     """(doc_id, node, size): documents with equal token sets share a node."""
 
@@ -119,22 +102,31 @@ def node_of(tokens: np.ndarray) -> int:
     return int(_signed(mix(np.bitwise_xor.reduce(mix(tokens, places), keepdims=True), np.array([len(tokens)], "uint64")))[0])
 
 
-def _prefix_rows(texts: DataFrame, bands: np.ndarray, percent: int, shared: np.ndarray | None) -> DataFrame:
-    """(token, node, size) for each token in a text's first prefix; with
-    ``shared``, without most of those that only one text has."""
+def _prefix_rows(texts: DataFrame, bands: np.ndarray, percent: int) -> DataFrame:
+    """(token, node, size) for each token in a text's first prefix that other
+    texts have in theirs (and a few that none has)."""
+
+    def heads(slab: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        sets = [s for s in token_sets(slab) if len(s)]
+        return sets, [prefix(s, bands, ORDERS[0], percent) for s in sets]
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, slab in slabs(batches):
+            _, found = heads(slab)
+            if found:
+                yield once_per_text(np.concatenate(found), np.repeat(np.arange(len(found)), list(map(len, found))))
+
+    shared = build_table(texts, tokens, 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, slab in slabs(batches):
-            sets = [s for s in token_sets(slab) if len(s)]
-            if not sets:
-                continue
-            heads = [_signed(prefix(s, bands, ORDERS[0], percent)) for s in sets]
-            if shared is not None:
-                heads = [h[_in_table(shared, h)] for h in heads]
-            counts = np.array([len(h) for h in heads])
-            yield pa.RecordBatch.from_pydict(
-                {"token": np.concatenate(heads), "node": np.repeat([node_of(s) for s in sets], counts), "size": np.repeat([len(s) for s in sets], counts)}
-            )
+            sets, found = heads(slab)
+            if found:
+                found = [h[shared.has(h)] for h in found]
+                counts = list(map(len, found))
+                yield pa.RecordBatch.from_pydict(
+                    {"token": _signed(np.concatenate(found)), "node": np.repeat([node_of(s) for s in sets], counts), "size": np.repeat(list(map(len, sets)), counts)}
+                )
 
     return texts.mapInArrow(run, "token long, node long, size long")
 
@@ -183,19 +175,18 @@ def group_similar(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", te
     named = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     bands = frequency_bands(texts)
 
-    # Which prefix tokens do different texts share? The least node stands for each.
-    hubs = _prefix_rows(texts, bands, percent, None).groupBy("token").agg(
-        F.min("node").alias("hub"), F.max("node").alias("other"), F.min_by("size", "node").alias("hub_size")
-    ).where("hub < other").drop("other").checkpoint()
-    shared = shared_table(hubs, "token")
-    met = _prefix_rows(texts, bands, percent, shared).distinct().join(hubs, "token").checkpoint()
+    # For each prefix token that different texts share, the least node stands.
+    rows = materialize(_prefix_rows(texts, bands, percent).distinct(), "similar-prefixes")
+    hubs = rows.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("other"), F.min_by("size", "node").alias("hub_size"))
+    met = materialize(rows.join(hubs.where("hub < other").drop("other"), "token"), "similar-hubs")
 
     def near(a: str, b: str) -> Column:
         return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
     # Only the texts that can take part are needed from here on, one for each node.
     taking_part = met.select("node").distinct().join(named, "node").select("node", F.col("first_id").alias("doc_id"))
-    needed = texts.join(taking_part, "doc_id").dropDuplicates(["node"]).checkpoint()
+    needed = texts.join(taking_part, "doc_id").dropDuplicates(["node"])
+    needed = materialize(needed, "similar-texts")
 
     stars = met.where((F.col("node") != F.col("hub")) & near("size", "hub_size")).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     links = _similar(stars, needed, bands, percent).checkpoint()

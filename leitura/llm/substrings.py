@@ -10,14 +10,12 @@ meet across documents by name; the order among buckets is not needed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leitura.llm.repeats import Units, mark_repeats, removed_units, slabs
+from leitura.llm.repeats import Units, without_repeats
 
 ANCHOR_BYTES = 32
 
@@ -46,20 +44,13 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, id_col: st
     """
     units = Bytes(min_bytes, ANCHOR_BYTES)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slabs(batches):
-            rows = []
-            for gone, text in zip(removed_units(batch, texts, units), texts):
-                spans = np.count_nonzero(np.diff(gone, prepend=False) & gone)
-                kept = np.frombuffer(text, "uint8")[~gone].tobytes() if spans else text
-                rows.append((len(text), int(gone.sum()), spans, kept))
-            n_bytes, n_removed, n_spans, kept = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(x, pa.int64()) for x in (n_bytes, n_removed, n_spans)], pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
-            )
-
-    return mark_repeats(docs, units, id_col, text_col).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    def report(batch: pa.RecordBatch, texts: list[bytes], removed: list[np.ndarray]) -> pa.RecordBatch:
+        spans = [int(np.count_nonzero(np.diff(gone, prepend=False) & gone)) for gone in removed]
+        kept = [np.frombuffer(text, "uint8")[~gone].tobytes() if n else text for text, gone, n in zip(texts, removed, spans)]
+        counts = [pa.array(x, pa.int64()) for x in (list(map(len, texts)), [int(gone.sum()) for gone in removed], spans)]
+        return pa.RecordBatch.from_arrays([batch.column(0), *counts, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return without_repeats(docs, units, id_col, text_col, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", report)
 
 
 def substring_report(spark: SparkSession, root: str) -> DataFrame:
