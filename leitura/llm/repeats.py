@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leitura.llm.tables import BitTable, build_table, once_per_text
+from leitura.llm.tables import BitTable, build_table, id_table, once_per_text, pick
 from leitura.sources.workspace import materialize
 
 #: Bytes of text worked on at a time; a longer document is taken whole.
@@ -217,29 +217,16 @@ def without_repeats(
     runs = repeated_elsewhere(texts.where("doc_id is not null and text is not null"), units)
     runs = materialize(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs")), "repeat-runs")
 
-    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            yield batch.column(0).to_numpy()
-
-    concerned = build_table(runs.select("doc_id"), ids)
-
     # Only texts that share something have to meet their runs; the others are
     # finished where they are read.
-    def pick(inside: bool) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                key = batch.column(0).fill_null(0).to_numpy()
-                has = concerned.has(key) & batch.column(0).is_valid().to_numpy(zero_copy_only=False)
-                yield batch.filter(pa.array(has == inside))
-
-        return texts.mapInArrow(run, "doc_id long, text string")
+    concerned = id_table(runs.select("doc_id"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, slab in slabs(batches):
             yield report(batch, slab, removed_units(batch, slab, units))
 
-    alone = pick(False).withColumn("runs", F.lit(None).cast("array<struct<start:int,count:int>>"))
-    return pick(True).join(runs, "doc_id", "left").unionByName(alone).mapInArrow(finish, schema)
+    alone = pick(texts, concerned, False).withColumn("runs", F.lit(None).cast("array<struct<start:int,count:int>>"))
+    return pick(texts, concerned).join(runs, "doc_id", "left").unionByName(alone).mapInArrow(finish, schema)
 
 
 def removed_units(batch: pa.RecordBatch, texts: list[bytes], units: Units) -> list[np.ndarray]:

@@ -9,9 +9,10 @@ documents quote out of the prefixes; within a frequency band each order has
 its own hash.
 
 Texts with equal sets are one node. Links are found in two steps. First every
-node is compared with one other, the least, for each prefix token it has; that
-joins large groups of copies without listing their pairs. Then the only pairs
-left to compare are those that share a prefix token but not yet a group.
+prefix token has a hub, the least node that has it, and every node is compared
+with the hub it meets most often; that joins large groups of copies without
+listing their pairs. Then the only pairs left to compare are those that share a
+prefix token but not yet a group.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from leitura.llm.graphs import connected_components
 from leitura.llm.passages import Words
 from leitura.llm.repeats import mix, refine, slabs
-from leitura.llm.tables import build_table, once_per_text
+from leitura.llm.tables import build_table, id_table, once_per_text, pick
 from leitura.sources.workspace import materialize
 
 #: Frequencies are kept for so many groups of tokens, whatever the input.
@@ -185,19 +186,22 @@ def group_similar(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", te
 
     # Only the texts that can take part are needed from here on, one for each node.
     taking_part = met.select("node").distinct().join(named, "node").select("node", F.col("first_id").alias("doc_id"))
-    needed = texts.join(taking_part, "doc_id").dropDuplicates(["node"])
+    needed = pick(texts, id_table(taking_part.select("doc_id").where("doc_id is not null"))).join(taking_part, "doc_id").dropDuplicates(["node"])
     needed = materialize(needed, "similar-texts")
 
-    stars = met.where((F.col("node") != F.col("hub")) & near("size", "hub_size")).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    # Each node is first compared with the hub it shares most tokens with.
+    meetings = met.where((F.col("node") != F.col("hub")) & near("size", "hub_size")).groupBy("node", "hub").count()
+    stars = meetings.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
     links = _similar(stars, needed, bands, percent).checkpoint()
     groups = connected_components(links)
 
     in_group = met.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     open_tokens = in_group.groupBy("token").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("token")
-    rest = in_group.where("node != hub").join(open_tokens, "token", "left_semi").select("token", "node", "size", "group").checkpoint()
+    rest = in_group.join(open_tokens, "token", "left_semi").select("token", "node", "size", "group").checkpoint()
     other = rest.select("token", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"))
-    pairs = rest.join(other, "token").where((F.col("node") < F.col("b")) & (F.col("group") != F.col("group_b")) & near("size", "size_b"))
-    more = _similar(pairs.select(F.col("node").alias("a"), "b").distinct(), needed, bands, percent).checkpoint()
+    pairs = rest.join(other, "token").where((F.col("node") > F.col("b")) & (F.col("group") != F.col("group_b")) & near("size", "size_b"))
+    pairs = pairs.select(F.col("node").alias("a"), "b").distinct().join(stars, ["a", "b"], "left_anti")
+    more = _similar(pairs, needed, bands, percent).checkpoint()
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 

@@ -85,3 +85,26 @@ def once_per_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     third = np.zeros(len(values), bool)
     third[2:] = values[2:] == values[:-2]
     return values[~third]
+
+
+def id_table(ids: DataFrame) -> BitTable:
+    """The table of the first column of ``ids``, without NULLs."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield batch.column(0).to_numpy()
+
+    return build_table(ids, first)
+
+
+def pick(texts: DataFrame, table: BitTable, inside: bool = True) -> DataFrame:
+    """The rows of ``texts`` (doc_id, text) whose id is in the table, or those
+    whose id is not; a missing id never is."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0)
+            has = table.has(ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(has == inside))
+
+    return texts.mapInArrow(run, "doc_id long, text string")
