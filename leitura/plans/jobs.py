@@ -12,7 +12,7 @@ from leitura.plans import layers
 from leitura.plans import literacy as lit
 from leitura.plans.sources import Sources
 from leitura.sources.catalog import ensure_database, register_external
-from leitura.sources.workspace import run_dir
+from leitura.sources.workspace import materialize, run_dir
 from leitura.sources.writers import replace_table, write_bronze, write_clustered, write_partitioned as write_parts
 
 
@@ -72,8 +72,7 @@ def replace_indicator_table(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     ensure_database(spark, layers.SILVER, f"{layers.warehouse(spark)}/{layers.SILVER}.db")
     name = f"{layers.SILVER}.indicador_municipio"
-    clean = lit.clean_students(src.alunos)
-    indicator = lit.weighted_indicator(clean)
+    indicator = materialize(lit.weighted_indicator(lit.clean_students(src.alunos)), "replace_table")
     replace_table(indicator.where(F.col("ano") == F.lit(2023)), name)
     replace_table(indicator, name)
     return spark.table(name)
@@ -104,20 +103,27 @@ def register_bronze(spark: SparkSession, root: str) -> DataFrame:
     return layers.register(spark, manifest, bronze)
 
 
+def _registered_bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The bronze tables by source name, freshly landed and registered."""
+    register_bronze(spark, root)
+    return {name: spark.table(f"{layers.BRONZE}.{name}") for name in layers.BATCH_SOURCES}
+
+
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the ten silver tables from the sources under ``root``."""
-    return layers.build_silver(spark, layers.bronze_tables(spark, root))
+    """Land and register bronze, then replace the ten silver tables from it."""
+    return layers.build_silver(spark, _registered_bronze(spark, root))
 
 
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild silver from the sources, then replace the three gold tables."""
-    layers.build_silver(spark, layers.bronze_tables(spark, root))
+    """Rebuild bronze and silver, then replace the three gold tables."""
+    layers.build_silver(spark, _registered_bronze(spark, root))
     return layers.build_gold(spark)
 
 
 def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild silver then gold; thirteen row counts."""
-    return layers.refresh(spark, layers.bronze_tables(spark, root))
+    """Land and register bronze, then rebuild silver and gold from it;
+    thirteen row counts."""
+    return layers.refresh(spark, _registered_bronze(spark, root))
 
 
 def export_indicator(spark: SparkSession, root: str) -> DataFrame:

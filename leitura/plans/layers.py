@@ -35,6 +35,8 @@ from leitura.sources.writers import count_written, replace_table, write_bronze,
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 STREAM_TABLE = "alunos_streaming"
+# The landed stream also has a folder for each micro-batch.
+STREAM_PARTITIONS = ["ano", "lote"]
 
 
 @dataclass(frozen=True)
@@ -83,10 +85,10 @@ def ingest(
     from concurrent.futures import ThreadPoolExecutor
 
     def land(spec: SourceSpec) -> tuple:
-        df = source_scan(spark, spec.source, spec.fmt)
-        present = bool(spec.partition_column) and spec.partition_column in df.columns
         if spec.skip:
-            return (spec.name, None, present, True)
+            # Not even opened: a skipped source need not exist.
+            return (spec.name, None, bool(spec.partition_column), True)
+        df = source_scan(spark, spec.source, spec.fmt)
         observed, obs = count_written(df)
         partitioned = write_bronze(observed, f"{bronze_root}/{spec.name}", spec.partition_column)
         return (spec.name, int(obs.get["rows"]), partitioned, False)
@@ -123,7 +125,8 @@ def register(
         if not _exists(spark, path):
             continue
         partitioned = _is_partitioned(spark, path, "ano")
-        register_external(spark, f"{database}.{name}", path, ["ano"] if partitioned else [])
+        keys = STREAM_PARTITIONS if name == STREAM_TABLE else ["ano"]
+        register_external(spark, f"{database}.{name}", path, keys if partitioned else [])
         registered.append((name, partitioned))
     parts = []
     for name, partitioned in registered:
@@ -185,19 +188,22 @@ CONSOLIDATED_CLUSTER = ["id_municipio", "sigla_uf", "rede"]
 def run_waves(waves: list[list[tuple[str, object]]], max_workers: int = 4) -> None:
     """Run steps wave by wave; the steps of one wave are independent and run
     as concurrent Spark jobs. A wave starts only after the previous one has
-    finished; if a step fails, the rest of its wave finishes, no later wave
+    finished. When a step fails, steps already running finish, no other step
     starts, and the first failure is raised."""
-    from concurrent.futures import ThreadPoolExecutor
+    from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
     for wave in waves:
-        if len(wave) == 1:
-            wave[0][1]()
-            continue
-        with ThreadPoolExecutor(max_workers=min(max_workers, len(wave))) as pool:
-            futures = [(name, pool.submit(step)) for name, step in wave]
-        errors = [f.exception() for _, f in futures if f.exception() is not None]
-        if errors:
-            raise errors[0]
+        waiting = [step for _, step in wave]
+        running: set = set()
+        failures: list[BaseException] = []
+        with ThreadPoolExecutor(max_workers=max_workers) as pool:
+            while running or (waiting and not failures):
+                while waiting and not failures and len(running) < max_workers:
+                    running.add(pool.submit(waiting.pop(0)))
+                done, running = wait(running, return_when=FIRST_COMPLETED)
+                failures += [f.exception() for f in done if f.exception() is not None]
+        if failures:
+            raise failures[0]
 
 
 def build_silver(
@@ -299,10 +305,10 @@ def publish(
     ensure_database(spark, database, f"{warehouse(spark)}/{database}.db")
     name = f"{database}.{table}"
     if cluster_by:
-        write_clustered(df, name, partition_by or "ano", cluster_by)
+        written = write_clustered(df, name, partition_by or "ano", cluster_by)
     else:
-        replace_table(df, name, [partition_by] if partition_by else [])
-    return spark.table(name).select(*df.columns)
+        written = replace_table(df, name, [partition_by] if partition_by else [])
+    return written.select(*df.columns)
 
 
 def bronze_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

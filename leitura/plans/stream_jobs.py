@@ -8,6 +8,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from leitura.functions import round2, safe_ratio
 from leitura.operators import joins
+from leitura.plans import layers
 from leitura.plans import literacy as lit
 from leitura.plans.queries import busiest_state, students_of_state
 from leitura.plans.sources import EVENTS, Sources
+from leitura.sources.catalog import ensure_database, register_external
 from leitura.sources.tables import stream_location
-from leitura.sources.workspace import run_dir
+from leitura.sources.workspace import run_dir, shared_dir
 from leitura.streaming import aggregates
 from leitura.streaming.dedup import LANDED_SCHEMA, merge_redeliveries
 from leitura.streaming.events import (
@@ -40,10 +43,16 @@ QUARANTINE_READ_SCHEMA = "message_id bigint, publish_time timestamp, value binar
 
 
 class StreamRun:
-    """Folders of one landing deployment: bronze, quarantine, checkpoints."""
+    """Folders of one landing deployment: bronze, quarantine, checkpoints.
 
-    def __init__(self, spark: SparkSession, label: str):
-        base = run_dir(spark, label)
+    Unless ``base`` is given they follow from the job and its source, so a job
+    that is started again goes on where it stopped. New events must come as new
+    files; a file once read is not read again.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, root: str, base: str | None = None):
+        source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+        base = base or f"{shared_dir(spark)}/leitura/landing/{label}-{source}"
         self.spark = spark
         self.bronze = f"{base}/bronze/alunos_streaming"
         self.quarantine = f"{base}/bronze/alunos_streaming_quarentena"
@@ -52,7 +61,10 @@ class StreamRun:
 
     def land(self, root: str, idle_timeout: float | None, max_files_per_trigger: int | None = None):
         events = _events(self.spark, root, max_files_per_trigger)
-        return land_events(events, self.bronze, self.quarantine, self.checkpoint, idle_timeout)
+        run = land_events(events, self.bronze, self.quarantine, self.checkpoint, idle_timeout)
+        ensure_database(self.spark, layers.BRONZE, f"{layers.warehouse(self.spark)}/{layers.BRONZE}.db")
+        register_external(self.spark, f"{layers.BRONZE}.{layers.STREAM_TABLE}", self.bronze, layers.STREAM_PARTITIONS)
+        return run
 
     def landed(self) -> DataFrame:
         return self.spark.read.schema(LANDED_READ_SCHEMA).parquet(self.bronze)
@@ -82,7 +94,7 @@ def decode_events(spark: SparkSession, root: str) -> DataFrame:
     """Stream the delivered messages through the decoder; the decodable
     ones, typed, with message id and publish time (undecodable ones land in
     the quarantine)."""
-    run = StreamRun(spark, "decode_events")
+    run = StreamRun(spark, "decode_events", root)
     run.land(root, idle_timeout=None)
     return run.landed().select(*DECODED_COLUMNS)
 
@@ -90,7 +102,7 @@ def decode_events(spark: SparkSession, root: str) -> DataFrame:
 def land_microbatches(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Land the stream in micro-batches into year-partitioned bronze and read
     the landed table back (redeliveries kept)."""
-    run = StreamRun(spark, "land_microbatches")
+    run = StreamRun(spark, "land_microbatches", root)
     run.land(root, idle_timeout=None, max_files_per_trigger=max_files_per_trigger)
     return run.landed().select(*LANDED_COLUMNS)
 
@@ -100,7 +112,7 @@ def drain_and_resume(spark: SparkSession, root: str, idle_timeout: float = IDLE_
     checkpoint until idle again: the second run lands only what arrived in
     between (nothing, on a table that does not grow). Returns the landed
     rows per year after both runs."""
-    run = StreamRun(spark, "drain_and_resume")
+    run = StreamRun(spark, "drain_and_resume", root)
     run.land(root, idle_timeout=idle_timeout)
     run.land(root, idle_timeout=idle_timeout)
     return _per_year(run.landed())
@@ -109,7 +121,7 @@ def drain_and_resume(spark: SparkSession, root: str, idle_timeout: float = IDLE_
 def land_event_stream(spark: SparkSession, root: str, idle_timeout: float = IDLE_TIMEOUT) -> DataFrame:
     """Consume the stream into bronze until idle: landed rows per year and
     the quarantined message count."""
-    run = StreamRun(spark, "land_event_stream")
+    run = StreamRun(spark, "land_event_stream", root)
     run.land(root, idle_timeout=idle_timeout)
     landed = _per_year(run.landed()).select("ano", F.lit(False).alias("quarentena"), "linhas")
     bad = run.quarantined().agg(F.count(F.lit(1)).alias("linhas")).select(
@@ -174,8 +186,6 @@ def merge_stream_students(spark: SparkSession, root: str) -> DataFrame:
     """Batch records and landed stream records merged into one cleaned row
     per student and year; replaces silver.alunos_tratados from both
     sources."""
-    from leitura.plans import layers
-
     src = Sources(spark, root)
     stream_rows = _decoded_batch(src).select(*RECORD_FIELDS)
     merged = lit.clean_students(src.alunos.select(*RECORD_FIELDS).unionByName(stream_rows))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leitura.sources.catalog import register_external
+
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write Hive-style ``column=value/`` folders, replacing only the
@@ -38,20 +41,33 @@ def write_bronze(df: DataFrame, path: str, partition_column: str | None) -> bool
     return False
 
 
+def table_version(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the next version of catalog table ``name``."""
+    database, _, table = name.rpartition(".")
+    home = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{home}/versions/{database or 'default'}/{table}-{uuid.uuid4().hex[:12]}"
+
+
 def replace_table(
     df: DataFrame,
     name: str,
     partition_by: Sequence[str] = (),
-) -> None:
-    """Replace catalog table ``name`` with ``df``, whatever it held before.
+) -> DataFrame:
+    """Replace catalog table ``name`` with ``df``, whatever it held before,
+    and return the rows as written.
 
-    The replacement is a full overwrite of a managed Parquet table. It is
-    not atomic: a reader during the write may see an empty table.
+    Each version is written to a folder of its own before the table is pointed
+    at it. Readers never see an empty table, and frames that earlier calls
+    returned keep reading their own version.
     """
-    w = df.write.mode("overwrite").format("parquet")
+    spark = df.sparkSession
+    path = table_version(spark, name)
+    w = df.write.format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
+    w.save(path)
+    register_external(spark, name, path, partition_by, {f.name: f.dataType.simpleString() for f in df.schema.fields})
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def cluster(
@@ -78,10 +94,10 @@ def write_clustered(
     name: str,
     partition_column: str,
     cluster_by: Sequence[str],
-) -> None:
+) -> DataFrame:
     """Replace table ``name`` partitioned by ``partition_column`` and
-    clustered by ``cluster_by`` within each partition."""
-    replace_table(cluster(df, partition_column, cluster_by), name, [partition_column])
+    clustered by ``cluster_by`` within each partition; returns its rows."""
+    return replace_table(cluster(df, partition_column, cluster_by), name, [partition_column])
 
 
 def count_written(df: DataFrame) -> tuple[DataFrame, object]:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from leitura.functions import numeral_to_double
 
@@ -36,16 +36,9 @@ EVENT_SCHEMA = StructType(
 
 # Every payload field is first read as text, so that one mistyped field
 # (a quoted number, say) does not void the whole record; types are applied
-# afterwards. A record that is not one JSON object lands in _corrupt.
-_CORRUPT = "_corrupt"
-_RAW_PAYLOAD = StructType(
-    [StructField(f, StringType()) for f in RECORD_FIELDS + [STAMP]] + [StructField(_CORRUPT, StringType())]
-)
-_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowNonNumericNumbers": "true",
-}
+# afterwards.
+_RAW_PAYLOAD = StructType([StructField(f, StringType()) for f in RECORD_FIELDS + [STAMP]])
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 LANDED_COLUMNS = RECORD_FIELDS + [STAMP]
 DECODED_COLUMNS = ["message_id", "publish_time"] + LANDED_COLUMNS
@@ -73,8 +66,11 @@ def mark_decodable(df: DataFrame, value: str = "value") -> DataFrame:
     """Parse each payload and flag whether it is valid UTF-8 holding one
     JSON object (bare NaN and Infinity count as numbers)."""
     text = F.col(value).cast("string")
-    parsed = F.from_json(text, _RAW_PAYLOAD, _JSON_OPTIONS)
-    ok = F.is_valid_utf8(text) & parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    # Read as the only element of an array, so that anything after the object
+    # makes the payload invalid instead of being ignored.
+    records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(_RAW_PAYLOAD), _JSON_OPTIONS)
+    parsed = F.get(records, F.lit(0))
+    ok = F.is_valid_utf8(text) & text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(records) == 1) & parsed.isNotNull()
     return df.withColumn(_PAYLOAD, parsed).withColumn(_OK, F.coalesce(ok, F.lit(False)))
 
 

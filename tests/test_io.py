@@ -113,7 +113,7 @@ def test_clustered_files_cover_disjoint_municipality_ranges(spark, sf001, tmp_pa
     assert rows_of(spark.read.parquet(out).select(*df.columns)) == rows_of(df)
 
 
-def test_failing_step_stops_later_waves():
+def test_no_step_starts_after_a_failure():
     from leitura.plans.layers import run_waves
 
     ran = []
@@ -125,12 +125,12 @@ def test_failing_step_stops_later_waves():
         raise RuntimeError("step failed")
 
     try:
-        run_waves([[ok("a"), ("b", boom), ok("c")], [ok("d")]])
+        run_waves([[ok("a"), ("b", boom), ok("c")], [ok("d")]], max_workers=1)
     except RuntimeError as e:
         assert str(e) == "step failed"
     else:
         raise AssertionError("the failure was not raised")
-    assert sorted(ran) == ["a", "c"]
+    assert ran == ["a"]
 
 
 def test_jobs_replace_their_tables(spark, sf0001):
@@ -161,3 +161,17 @@ def test_ingest_raises_on_a_missing_source(spark, sf0001, tmp_path):
     with pytest.raises(Exception):
         layers.ingest(spark, manifest, bronze)
     assert os.path.isdir(f"{bronze}/uf")
+
+
+def test_results_outlive_the_next_replacement(spark, sf0001, sf001):
+    from leitura.plans import queries
+
+    small, large = queries.weighted_indicator(spark, sf0001), queries.weighted_indicator(spark, sf001)
+    assert 0 < small.count() < large.count() == spark.table("silver.indicador_municipio").count()
+
+
+def test_skipped_source_need_not_exist(spark, tmp_path):
+    from leitura.plans.layers import SourceSpec, ingest
+
+    spec = SourceSpec(name="gone", source=str(tmp_path / "gone"), partition_column="ano", skip=True)
+    assert [tuple(r) for r in ingest(spark, [spec], str(tmp_path)).collect()] == [("gone", None, True, True)]

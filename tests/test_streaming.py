@@ -73,6 +73,10 @@ def test_decoder_quarantines_bad_payloads(spark, base):
         (6, _payload(good)[:40]),                      # truncated
         (7, b"\xff\xfe{\"ano\": 2024}"),               # not UTF-8
         (8, b"[1, 2, 3]"),                             # not an object
+        (9, b'{"ano": 2024} junk'),                    # more than the object
+        (10, b'{"ano": 2024}{"ano": 2024}'),
+        (11, b'{"ano": 2024}, {"ano": 2024}'),
+        (12, b"{'ano': 2024}"),                        # not JSON's quotes
     ]
     _write_events(spark, base, messages)
     decoded, bad = decode_events(spark.read.parquet(base))
@@ -82,7 +86,7 @@ def test_decoder_quarantines_bad_payloads(spark, base):
     assert got["s3"].proficiencia is None
     assert got["s4"].peso_aluno is None
     assert math.isnan(got["s5"].proficiencia)
-    assert sorted(r.message_id for r in bad.collect()) == [6, 7, 8]
+    assert sorted(r.message_id for r in bad.collect()) == [6, 7, 8, 9, 10, 11, 12]
 
 
 def test_landing_resumes_without_loss_or_repeat(spark, base):
