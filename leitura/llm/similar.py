@@ -9,7 +9,7 @@ documents quote out of the prefixes; within a frequency band each order has
 its own hash.
 
 Texts with equal sets are one node. Links are found in two steps. First every
-prefix token has a hub, the least node that has it, and every node is compared
+prefix token has a hub among the nodes that have it, and every node is compared
 with the hub it meets most often; that joins large groups of copies without
 listing their pairs. Then the only pairs left to compare are those that share a
 prefix token but not yet a group.
@@ -104,8 +104,9 @@ def node_of(tokens: np.ndarray) -> int:
 
 
 def _prefix_rows(texts: DataFrame, bands: np.ndarray, percent: int) -> DataFrame:
-    """(token, node, size) for each token in a text's first prefix that other
-    texts have in theirs (and a few that none has)."""
+    """(token, node, size, share) for each token in a text's first prefix that
+    other texts have in theirs (and a few that none has); ``share`` tells how
+    much of the prefix that is, in thousandths."""
 
     def heads(slab: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         sets = [s for s in token_sets(slab) if len(s)]
@@ -123,13 +124,15 @@ def _prefix_rows(texts: DataFrame, bands: np.ndarray, percent: int) -> DataFrame
         for _, slab in slabs(batches):
             sets, found = heads(slab)
             if found:
+                whole = list(map(len, found))
                 found = [h[shared.has(h)] for h in found]
                 counts = list(map(len, found))
+                shares = [1000 * n // m for n, m in zip(counts, whole)]
                 yield pa.RecordBatch.from_pydict(
-                    {"token": _signed(np.concatenate(found)), "node": np.repeat([node_of(s) for s in sets], counts), "size": np.repeat(list(map(len, sets)), counts)}
+                    {"token": _signed(np.concatenate(found)), "node": np.repeat([node_of(s) for s in sets], counts), "size": np.repeat(list(map(len, sets)), counts), "share": np.repeat(shares, counts)}
                 )
 
-    return texts.mapInArrow(run, "token long, node long, size long")
+    return texts.mapInArrow(run, "token long, node long, size long, share long")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, bands: np.ndarray, percent: int) -> DataFrame:
@@ -176,10 +179,14 @@ def group_similar(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", te
     named = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     bands = frequency_bands(texts)
 
-    # For each prefix token that different texts share, the least node stands.
+    # The hub of a token is the node with least of its own: among the edited
+    # copies of a text that is the original, which all of them resemble most.
     rows = materialize(_prefix_rows(texts, bands, percent).distinct(), "similar-prefixes")
-    hubs = rows.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("other"), F.min_by("size", "node").alias("hub_size"))
-    met = materialize(rows.join(hubs.where("hub < other").drop("other"), "token"), "similar-hubs")
+    central = F.col("share") * 2**50 + F.pmod("node", F.lit(2**50))
+    hubs = rows.groupBy("token").agg(
+        F.min("node").alias("least"), F.max("node").alias("most"), F.max_by("node", central).alias("hub"), F.max_by("size", central).alias("hub_size")
+    ).where("least < most").drop("least", "most")
+    met = materialize(rows.drop("share").join(hubs, "token"), "similar-hubs")
 
     def near(a: str, b: str) -> Column:
         return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
