@@ -24,7 +24,7 @@ MIN_SCORE = 0.6
 CONTEXT = 40
 # Stands before and after each match while a text is cut up; where a text has
 # this private-use character itself, its neighbour takes the place.
-MARK, INSTEAD = "", ""
+MARK, INSTEAD = "\ue000", "\ue001"
 
 
 def _digits(match: Column) -> Column:
