@@ -12,7 +12,9 @@ Texts with equal sets are one node. Links are found in two steps. First every
 prefix token has a hub among the nodes that have it, and every node is compared
 with the hub it meets most often; that joins large groups of copies without
 listing their pairs. Then the only pairs left to compare are those that share a
-prefix token but not yet a group.
+prefix token but not yet a group, and whose *sketches* allow it: a sketch holds
+the parity of the tokens under each of its bits, so two sets differ in at least
+as many tokens as their sketches do in bits.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from leitura.sources.workspace import materialize
 
 #: Frequencies are kept for so many groups of tokens, whatever the input.
 BUCKETS = 2**18
+#: Words of 64 bits in a sketch.
+SKETCH = 8
 ORDERS = (np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 
@@ -86,15 +90,33 @@ def frequency_bands(texts: DataFrame) -> np.ndarray:
     return np.log2(np.maximum(total / max(total.mean(), 1), 1)).astype("uint64")
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """The parity of how many tokens fall on each bit."""
+    at = (tokens * ORDERS[0]) >> np.uint64(32)
+    odd = np.bincount((at % np.uint64(64 * SKETCH)).astype("int64"), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(bool)).view("int64")
+
+
 def _nodes(texts: DataFrame) -> DataFrame:
-    """(doc_id, node, size): documents with equal token sets share a node."""
+    """(doc_id, node, size, sketch): documents with equal token sets share a node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, slab in slabs(batches):
             sets = token_sets(slab)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(node_of, sets), pa.int64()), pa.array(map(len, sets), pa.int64())], ["doc_id", "node", "size"])
+            columns = [batch.column(0), pa.array(map(node_of, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(map(sketch, sets), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "sketch"])
+
+    return texts.mapInArrow(run, "doc_id long, node long, size long, sketch array<long>")
+
+
+def _texts_of_nodes(texts: DataFrame) -> DataFrame:
+    """(node, text) for each row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, slab in slabs(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(map(node_of, token_sets(slab)), pa.int64()), batch.column(1)], ["node", "text"])
 
-    return texts.mapInArrow(run, "doc_id long, node long, size long")
+    return texts.mapInArrow(run, "node long, text string")
 
 
 def node_of(tokens: np.ndarray) -> int:
@@ -170,14 +192,16 @@ def group_similar(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", te
     is at least ``percent`` / 100.
 
     NULL, empty and wordless texts have no tokens and are linked with nothing.
-    Rows that repeat an id have that id's component each by its own text; rows
-    without an id get the component of equal or similar texts, or NULL. Other
-    columns are not read.
+    Rows that repeat an id have a component each, by their own text. Rows
+    without an id link no others; they get the component of a document with an
+    equal set, or NULL. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     nodes = _nodes(texts).checkpoint()
-    named = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    named = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("sketch").alias("sketch")).checkpoint()
     bands = frequency_bands(texts)
+    # One text stands for all with the same set.
+    texts = pick(texts, id_table(named.select("first_id").where("first_id is not null")))
 
     # The hub of a token is the node with least of its own: among the edited
     # copies of a text that is the original, which all of them resemble most.
@@ -192,9 +216,8 @@ def group_similar(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", te
         return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
     # Only the texts that can take part are needed from here on, one for each node.
-    taking_part = met.select("node").distinct().join(named, "node").select("node", F.col("first_id").alias("doc_id"))
-    needed = pick(texts, id_table(taking_part.select("doc_id").where("doc_id is not null"))).join(taking_part, "doc_id").dropDuplicates(["node"])
-    needed = materialize(needed, "similar-texts")
+    taking_part = id_table(met.select("node").distinct().join(named, "node").select("first_id"))
+    needed = materialize(_texts_of_nodes(pick(texts, taking_part)).dropDuplicates(["node"]), "similar-texts")
 
     # Each node is first compared with the hub it shares most tokens with.
     meetings = met.where((F.col("node") != F.col("hub")) & near("size", "hub_size")).groupBy("node", "hub").count()
@@ -204,9 +227,13 @@ def group_similar(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", te
 
     in_group = met.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     open_tokens = in_group.groupBy("token").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("token")
-    rest = in_group.join(open_tokens, "token", "left_semi").select("token", "node", "size", "group").checkpoint()
-    other = rest.select("token", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"))
-    pairs = rest.join(other, "token").where((F.col("node") > F.col("b")) & (F.col("group") != F.col("group_b")) & near("size", "size_b"))
+    rest = in_group.join(open_tokens, "token", "left_semi").join(named, "node")
+    rest = rest.select("token", "node", "size", "group", *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH))).checkpoint()
+    other = rest.select("token", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"), *(F.col(f"s{i}").alias(f"t{i}") for i in range(SKETCH)))
+    # Similar sets differ in at most (100 - percent) / (100 + percent) of both sizes.
+    apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"t{i}"))) for i in range(SKETCH)), F.lit(0))
+    alike = apart * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent)
+    pairs = rest.join(other, "token").where((F.col("node") > F.col("b")) & (F.col("group") != F.col("group_b")) & near("size", "size_b") & alike)
     pairs = pairs.select(F.col("node").alias("a"), "b").distinct().join(stars, ["a", "b"], "left_anti")
     more = _similar(pairs, needed, bands, percent).checkpoint()
     if not more.isEmpty():
