@@ -36,7 +36,7 @@ from leitura.llm.tables import BitTable, build_table, id_table, once_per_text, p
 from leitura.sources.workspace import materialize
 
 #: Bytes of text worked on at a time; a longer document is taken whole.
-SLAB_BYTES = 2_000_000
+SLAB_BYTES = 1_000_000
 # An anchor's place rides in the low bits of its hash, to settle ties.
 PLACE = np.uint64(2**31 - 1)
 ODD_1, ODD_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from leitura.llm.graphs import connected_components
 from leitura.llm.passages import Words
 from leitura.llm.repeats import mix, refine, slabs
-from leitura.llm.tables import build_table, id_table, once_per_text, pick
+from leitura.llm.tables import build_table, id_table, once_per_text, pick, small_batches
 from leitura.sources.workspace import materialize
 
 #: Frequencies are kept for so many groups of tokens, whatever the input.
@@ -196,7 +196,11 @@ def group_similar(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", te
     without an id link no others; they get the component of a document with an
     equal set, or NULL. Other columns are not read.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    with small_batches(docs.sparkSession):
+        return _group_similar(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), percent)
+
+
+def _group_similar(texts: DataFrame, percent: int) -> DataFrame:
     nodes = _nodes(texts).checkpoint()
     named = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("sketch").alias("sketch")).checkpoint()
     bands = frequency_bands(texts)

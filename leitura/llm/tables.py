@@ -9,14 +9,30 @@ nothing by itself.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 #: Bits of each table, as a power of two (8 MB).
 SIZE = 26
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+BATCH_BYTES = 8 * 2**20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside hand texts to Python by size: 10,000 long texts or pairs
+    of texts at a time could fill a worker's memory. The session's own setting
+    is put back afterwards."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def spread(values: np.ndarray) -> np.ndarray:
