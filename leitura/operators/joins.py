@@ -1,4 +1,4 @@
-"""Join operators: size-checked broadcast, enrichment, group-code rules,
+"""Join operators: enrichment, group-code rules,
 dimension filters and ordered samples."""
 
 from __future__ import annotations
@@ -8,22 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a join may broadcast. Dimensions here are
-# municipality- or state-sized (thousands of rows); anything beyond this
-# bound is left to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large input; above the bound the frame is returned unmarked and Spark
-    plans a shuffle (sort-merge) join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def enrich(
     df: DataFrame,
@@ -89,7 +73,7 @@ def filter_by_dimension(
     repeated rows of ``df`` stay repeated. The dimension side is broadcast
     only after its size is checked.
     """
-    keys = broadcast_if_small(dim.select(key).where(F.col(key).isNotNull()).distinct())
+    keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
     return df.join(keys, key, "left_semi")
 
 

@@ -49,7 +49,7 @@ def lloyd_fixed_point(
     """Polish a k-means solution until every row's nearest group mean is its
     own group's mean (a fixed point of Lloyd's algorithm), keeping every
     group non-empty. Each iteration collects only the k means to the Spark
-    driver."""
+    driver. Raises if rows still change group after ``max_rounds``."""
     k = len(centers)
     for _ in range(max_rounds):
         assigned = _assign(df, cols, centers, out)
@@ -71,10 +71,10 @@ def lloyd_fixed_point(
                     .first()
                 )
                 new.append([float(far[c]) for c in cols])
-        if new == centers:
+        if _assign(assigned, cols, new, "__next").where(F.col("__next") != F.col(out)).isEmpty():
             return assigned
         centers = new
-    return _assign(df, cols, centers, out)
+    raise RuntimeError(f"groups did not settle in {max_rounds} rounds")
 
 
 def cluster_profiles(points: DataFrame, cols: list[str], k: int = 5, seed: int = 7) -> DataFrame:

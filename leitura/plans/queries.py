@@ -504,7 +504,7 @@ def score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     over valid scored records (unweighted)."""
     src = Sources(spark, root)
     scored = _clean(src).where(_valid_scored()).select("ano", "id_municipio", "proficiencia")
-    states = joins.broadcast_if_small(lit.unit_attribute(src.diretorio, "sigla_uf"))
+    states = lit.unit_attribute(src.diretorio, "sigla_uf")
     df = scored.join(states, "id_municipio", "left")
     return sketches.quantiles_by(df, ["ano", "sigla_uf"], "proficiencia", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
 
@@ -544,7 +544,7 @@ def orphan_municipalities(spark: SparkSession, root: str) -> DataFrame:
     orphans = (
         src.alunos.select("id_municipio", "id_aluno", "ano")
         .where(F.col("id_municipio").isNotNull())
-        .join(joins.broadcast_if_small(known.distinct()), "id_municipio", "left_anti")
+        .join(known.distinct(), "id_municipio", "left_anti")
     )
     return orphans.groupBy("id_municipio").agg(
         F.count(F.lit(1)).alias("linhas"),
