@@ -157,8 +157,9 @@ def _prefix_rows(texts: DataFrame, bands: np.ndarray, percent: int) -> DataFrame
     return texts.mapInArrow(run, "token long, node long, size long, share long")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, bands: np.ndarray, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose similarity reaches the threshold."""
+def _similar(pairs: DataFrame, texts: DataFrame, named: DataFrame, bands: np.ndarray, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose similarity reaches the threshold. Only
+    texts that occur in a pair are exchanged, one for each node."""
 
     def alike(x: np.ndarray, y: np.ndarray) -> bool:
         for order in ORDERS[1:]:
@@ -180,6 +181,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, bands: np.ndarray, percent: int
                 keep.append(alike(left, set_b))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = pick(texts, id_table(paired.join(named, "node").select("first_id")))
+    texts = materialize(_texts_of_nodes(needed).dropDuplicates(["node"]), "similar-texts")
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
@@ -216,30 +220,31 @@ def _group_similar(texts: DataFrame, percent: int) -> DataFrame:
     ).where("least < most").drop("least", "most")
     met = materialize(rows.drop("share").join(hubs, "token"), "similar-hubs")
 
+    marked = named.select("node", *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH)))
+    other_marked = marked.toDF("other", *(f"t{i}" for i in range(SKETCH)))
+
     def near(a: str, b: str) -> Column:
         return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
-    # Only the texts that can take part are needed from here on, one for each node.
-    taking_part = id_table(met.select("node").distinct().join(named, "node").select("first_id"))
-    needed = materialize(_texts_of_nodes(pick(texts, taking_part)).dropDuplicates(["node"]), "similar-texts")
-
-    # Each node is first compared with the hub it shares most tokens with.
-    meetings = met.where((F.col("node") != F.col("hub")) & near("size", "hub_size")).groupBy("node", "hub").count()
-    stars = meetings.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
-    links = _similar(stars, needed, bands, percent).checkpoint()
+    # Similar sets differ in at most (100 - percent) / (100 + percent) of both sizes.
+    apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"t{i}"))) for i in range(SKETCH)), F.lit(0))
+    alike = apart * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+
+    # Each node is first compared with the hub it shares most tokens with, among
+    # those it may be similar to.
+    meetings = met.where((F.col("node") != F.col("hub")) & near("size", "hub_size")).groupBy("node", "size", F.col("hub").alias("other"), F.col("hub_size").alias("other_size")).count()
+    meetings = meetings.join(marked, "node").join(other_marked, "other").where(alike)
+    stars = meetings.groupBy(F.col("node").alias("a")).agg(F.max_by("other", F.struct("count", "other")).alias("b")).checkpoint()
+    links = _similar(stars, texts, named, bands, percent).checkpoint()
     groups = connected_components(links)
 
     in_group = met.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     open_tokens = in_group.groupBy("token").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("token")
-    rest = in_group.join(open_tokens, "token", "left_semi").join(named, "node")
-    rest = rest.select("token", "node", "size", "group", *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH))).checkpoint()
-    other = rest.select("token", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("group").alias("group_b"), *(F.col(f"s{i}").alias(f"t{i}") for i in range(SKETCH)))
-    # Similar sets differ in at most (100 - percent) / (100 + percent) of both sizes.
-    apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"t{i}"))) for i in range(SKETCH)), F.lit(0))
-    alike = apart * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent)
-    pairs = rest.join(other, "token").where((F.col("node") > F.col("b")) & (F.col("group") != F.col("group_b")) & near("size", "size_b") & alike)
-    pairs = pairs.select(F.col("node").alias("a"), "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more = _similar(pairs, needed, bands, percent).checkpoint()
+    rest = in_group.join(open_tokens, "token", "left_semi").join(marked, "node").drop("hub", "hub_size").checkpoint()
+    other = rest.toDF(*({"node": "other", "size": "other_size", "group": "other_group"}.get(c, c.replace("s", "t", 1) if c[1:].isdigit() else c) for c in rest.columns))
+    pairs = rest.join(other, "token").where((F.col("node") > F.col("other")) & (F.col("group") != F.col("other_group")) & near("size", "other_size") & alike)
+    pairs = pairs.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct().join(stars, ["a", "b"], "left_anti").checkpoint()
+    more = _similar(pairs, texts, named, bands, percent).checkpoint()
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
