@@ -34,8 +34,11 @@ from leitura.sources.workspace import materialize
 
 #: Frequencies are kept for so many groups of tokens, whatever the input.
 BUCKETS = 2**18
-#: Words of 64 bits in a sketch.
+#: Words of 64 bits in a sketch, and in one of those that pairs are held to
+#: before their texts are exchanged; these also tell sets of many thousand
+#: tokens apart.
 SKETCH = 8
+WIDE_SKETCH = 64
 ORDERS = (np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 
@@ -90,13 +93,19 @@ def frequency_bands(texts: DataFrame) -> np.ndarray:
     return np.log2(np.maximum(total / max(total.mean(), 1), 1)).astype("uint64")
 
 
-def sketch(tokens: np.ndarray) -> np.ndarray:
+def sketch(tokens: np.ndarray, words: int = SKETCH) -> np.ndarray:
     """The parity of how many tokens fall on each bit."""
     at = (tokens * ORDERS[0]) >> np.uint64(32)
-    odd = np.bincount((at % np.uint64(64 * SKETCH)).astype("int64"), minlength=64 * SKETCH) & 1
+    odd = np.bincount((at % np.uint64(64 * words)).astype("int64"), minlength=64 * words) & 1
     return np.packbits(odd.astype(bool)).view("int64")
 
 
+def _may_link(apart: Column, size: str, other_size: str, percent: int) -> Column:
+    """Whether sets whose sketches differ in ``apart`` bits can be similar: such
+    sets differ in at most (100 - percent) / (100 + percent) of both sizes."""
+    return apart * (100 + percent) <= (F.col(size) + F.col(other_size)) * (100 - percent)
+
+
 def _nodes(texts: DataFrame) -> DataFrame:
     """(doc_id, node, size, sketch): documents with equal token sets share a node."""
 
@@ -110,13 +119,15 @@ def _nodes(texts: DataFrame) -> DataFrame:
 
 
 def _texts_of_nodes(texts: DataFrame) -> DataFrame:
-    """(node, text) for each row."""
+    """(node, size, wide, text) for each row; ``wide`` is its wide sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, slab in slabs(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(map(node_of, token_sets(slab)), pa.int64()), batch.column(1)], ["node", "text"])
+            sets = token_sets(slab)
+            columns = [pa.array(map(node_of, sets), pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array((sketch(s, WIDE_SKETCH) for s in sets), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["node", "size", "wide", "text"])
 
-    return texts.mapInArrow(run, "node long, text string")
+    return texts.mapInArrow(run, "node long, size long, wide array<long>, text string")
 
 
 def node_of(tokens: np.ndarray) -> int:
@@ -184,6 +195,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, named: DataFrame, bands: np.nda
     paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     needed = pick(texts, id_table(paired.join(named, "node").select("first_id")))
     texts = materialize(_texts_of_nodes(needed).dropDuplicates(["node"]), "similar-texts")
+
+    marks = texts.select("node", "size", "wide")
+    apart = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    pairs = pairs.join(marks.toDF("a", "size_a", "wide_a"), "a").join(marks.toDF("b", "size_b", "wide_b"), "b")
+    pairs = pairs.where(_may_link(apart, "size_a", "size_b", percent)).select("a", "b")
+
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
@@ -226,9 +243,8 @@ def _group_similar(texts: DataFrame, percent: int) -> DataFrame:
     def near(a: str, b: str) -> Column:
         return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
-    # Similar sets differ in at most (100 - percent) / (100 + percent) of both sizes.
     apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"t{i}"))) for i in range(SKETCH)), F.lit(0))
-    alike = apart * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+    alike = _may_link(apart, "size", "other_size", percent)
 
     # Each node is first compared with the hub it shares most tokens with, among
     # those it may be similar to.
