@@ -11,6 +11,7 @@ from leitura.sources.tables import read_table
 # Source table names as the upstream systems deliver them.
 STUDENTS = "alunos"
 EVENTS = "eventos_alunos"
+DELIVERIES = "entregas_eventos"
 DIRECTORY = "diretorio_municipio"
 MUNICIPAL_RESULTS = "municipio"
 STATE_RESULTS = "uf"
@@ -42,6 +43,10 @@ class Sources:
     def eventos(self) -> DataFrame:
         return self.table(EVENTS)
 
+    @cached_property
+    def entregas(self) -> DataFrame:
+        return self.table(DELIVERIES)
+
     @cached_property
     def diretorio(self) -> DataFrame:
         return self.table(DIRECTORY)

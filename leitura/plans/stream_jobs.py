@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leitura.functions import round2, safe_ratio
@@ -23,12 +23,12 @@ from leitura.plans.sources import EVENTS, Sources
 from leitura.sources.catalog import ensure_database, register_external
 from leitura.sources.tables import stream_location
 from leitura.sources.workspace import run_dir, shared_dir
-from leitura.streaming import aggregates
-from leitura.streaming.dedup import LANDED_SCHEMA, merge_redeliveries
+from leitura.streaming.dedup import LANDED_SCHEMA, best_of_log, log_best_records, merge_redeliveries
 from leitura.streaming.events import (
     DECODED_COLUMNS,
     LANDED_COLUMNS,
     RECORD_FIELDS,
+    STAMP,
     decode_events as decode,
     encode_events as encode,
     mark_decodable,
@@ -214,21 +214,97 @@ def redelivery_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_batch_reconciliation(spark: SparkSession, root: str, tolerance: float = 1e-6) -> DataFrame:
+    """Per year, how many streamed student records agree with the batch load,
+    differ from it, or are missing there.
+
+    Numbers agree within ``tolerance``, since some messages carry them as
+    rounded text; text must be equal. NULL agrees with NULL only.
+    """
+    src = Sources(spark, root)
+    text = ["id_municipio", "id_escola", "serie", "rede", "presenca", "preenchimento_caderno", "alfabetizado"]
+    numbers = ["proficiencia", "peso_aluno"]
+
+    def side(rows: DataFrame, mark: str) -> DataFrame:
+        values = [F.col(c).cast("string").alias(f"{mark}_{c}") for c in text] + [F.col(c).cast("double").alias(f"{mark}_{c}") for c in numbers]
+        return rows.select(*[F.col(c).alias(f"{mark}_{c}") for c in lit.STUDENT_KEY], *values, F.lit(True).alias(mark))
+
+    batch = side(lit.best_student_rows(src.alunos), "b")
+    stream = side(merge_redeliveries(_decoded_batch(src)), "s")
+    same = F.lit(True)
+    for c in text + numbers:
+        b, s = F.col(f"b_{c}"), F.col(f"s_{c}")
+        close = F.coalesce(F.abs(b - s) <= tolerance, F.lit(False)) if c in numbers else F.lit(False)
+        same = same & (b.eqNullSafe(s) | close)
+    key = [F.col(f"b_{c}").eqNullSafe(F.col(f"s_{c}")) for c in lit.STUDENT_KEY]
+    in_batch, in_stream = F.col("b").isNotNull(), F.col("s").isNotNull()
+    return (
+        batch.join(stream, key, "full")
+        .groupBy(F.coalesce("b_ano", "s_ano").alias("ano"))
+        .agg(
+            F.count_if(in_batch).alias("registros_batch"),
+            F.count_if(in_stream).alias("registros_stream"),
+            F.count_if(in_batch & in_stream & same).alias("iguais"),
+            F.count_if(in_batch & in_stream & ~same).alias("divergentes"),
+            F.count_if(in_stream & ~in_batch).alias("so_no_stream"),
+        )
+    )
+
+
+def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per publish day, how many delivered stream rows arrived after a better
+    copy of the same record had already landed.
+
+    Each delivery is held against the best copy that arrived before it: among
+    the deliveries of the same hour by a window, and over all earlier hours by
+    one best copy each. No task handles more than an hour of one record, also
+    where many rows lack a student id.
+    """
+    src = Sources(spark, root)
+    messages, _ = decode(src.eventos.dropDuplicates(["message_id"]))
+
+    def last_if_null(c: str) -> list:
+        return [F.col(c).isNull(), F.col(c)]
+
+    # Smaller is better: the order in which redelivered copies are kept.
+    score = F.col("proficiencia")
+    order = [score.isNull(), F.isnan(score), F.when(~F.isnan(score), -score)]
+    for c in [*lit.STUDENT_TIES, STAMP]:
+        order += last_if_null(c)
+    rank = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)]).alias("rank")
+    arrived = F.unix_micros(F.col("arrival_time").cast("timestamp")).alias("arrived")
+    deliveries = src.entregas.select("message_id", arrived).join(messages.select("message_id", "publish_time", *lit.STUDENT_KEY, rank), "message_id")
+    deliveries = deliveries.withColumn("hour", F.floor(F.col("arrived") / 3_600_000_000))
+
+    record = Window.partitionBy(*lit.STUDENT_KEY)
+    hours = deliveries.groupBy(*lit.STUDENT_KEY, "hour").agg(F.min("rank").alias("best"))
+    hours = hours.select(
+        *[F.col(c).alias(f"h_{c}") for c in [*lit.STUDENT_KEY, "hour"]],
+        F.min("best").over(record.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)).alias("best_before"),
+    )
+    within = Window.partitionBy(*lit.STUDENT_KEY, "hour").orderBy("arrived").rangeBetween(Window.unboundedPreceding, -1)
+    held = deliveries.withColumn("best_within", F.min("rank").over(within))
+    held = held.join(hours, [F.col(c).eqNullSafe(F.col(f"h_{c}")) for c in [*lit.STUDENT_KEY, "hour"]])
+    late = (F.col("best_before") < F.col("rank")) | (F.col("best_within") < F.col("rank"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("publish_time") / 86_400_000_000).cast("int"))
+    return held.groupBy(day.alias("dia")).agg(F.count(F.lit(1)).alias("entregas"), F.count_if(late).alias("atrasadas"))
+
+
 # ----------------------------------------------------- incremental results
 
 
-def _maintain(spark: SparkSession, root: str, label: str) -> DataFrame:
-    """Run the two streaming stages (best-record change log, then running
-    sums) over everything available; returns the running sums."""
-    events = _events(spark, root)
-    return aggregates.run_best_record_pipeline(spark, events, run_dir(spark, label) + "/silver")
+def _current_students(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """Cleaned rows of the best records after streaming everything available."""
+    base = run_dir(spark, label)
+    log_best_records(_events(spark, root), f"{base}/melhores", f"{base}/checkpoint")
+    return lit.flag_students(best_of_log(spark, f"{base}/melhores"))
 
 
 def stream_indicator(spark: SparkSession, root: str) -> DataFrame:
     """Weighted indicator kept current over the deduplicated event stream."""
-    return aggregates.indicator_from_sums(_maintain(spark, root, "stream_indicator"))
+    return lit.weighted_indicator(_current_students(spark, root, "stream_indicator"))
 
 
 def stream_yearly_quality(spark: SparkSession, root: str) -> DataFrame:
     """Yearly quality counts kept current over the deduplicated event stream."""
-    return aggregates.quality_from_sums(_maintain(spark, root, "stream_yearly_quality"))
+    return lit.yearly_quality(_current_students(spark, root, "stream_yearly_quality"))

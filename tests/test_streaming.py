@@ -14,8 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leitura.plans import literacy as lit
-from leitura.streaming import aggregates
-from leitura.streaming.dedup import merge_redeliveries
+from leitura.streaming.dedup import best_of_log, log_best_records, merge_redeliveries
 from leitura.streaming.events import EVENT_SCHEMA, LANDED_COLUMNS, decode_events, encode_events
 from leitura.streaming.landing import event_stream, land_events
 from tests import golden
@@ -123,18 +122,45 @@ def test_stream_dedup_matches_batch(spark, base):
     ]
     for f in files:
         _write_events(spark, src, f)
-    sums = aggregates.run_best_record_pipeline(spark, event_stream(spark, src, max_files_per_trigger=1), f"{base}/silver")
+    log, ckpt = f"{base}/log", f"{base}/ckpt"
+    log_best_records(event_stream(spark, src, max_files_per_trigger=1), log, ckpt)
     decoded, _ = decode_events(spark.read.parquet(src))
-    best = merge_redeliveries(decoded.select(*LANDED_COLUMNS))
-    assert rows_of(aggregates.current_best(spark, f"{base}/silver/alunos_streaming_mudancas")) == rows_of(best)
-    b = aggregates.current_best(spark, f"{base}/silver/alunos_streaming_mudancas").where("id_aluno = 'b'").first()
-    assert math.isnan(b.proficiencia)
-    want = lit.weighted_indicator(lit.flag_students(best))
-    assert rows_of(aggregates.indicator_from_sums(sums)) == rows_of(want)
-    assert rows_of(aggregates.quality_from_sums(sums)) == rows_of(lit.yearly_quality(lit.flag_students(best)))
-    # A restart with no new input changes nothing.
-    again = aggregates.run_best_record_pipeline(spark, event_stream(spark, src, max_files_per_trigger=1), f"{base}/silver")
-    assert rows_of(again) == rows_of(sums)
+    best = merge_redeliveries(decoded)
+    assert rows_of(best_of_log(spark, log)) == rows_of(best)
+    assert math.isnan(best_of_log(spark, log).where("id_aluno = 'b'").first().proficiencia)
+    # A restart with no new input changes nothing; a better copy replaces.
+    log_best_records(event_stream(spark, src, max_files_per_trigger=1), log, ckpt)
+    assert rows_of(best_of_log(spark, log)) == rows_of(best)
+    _write_events(spark, src, [(8, _payload(_record(2024, "1", "b", 750.0, 2.0)))])
+    log_best_records(event_stream(spark, src, max_files_per_trigger=1), log, ckpt)
+    assert best_of_log(spark, log).where("id_aluno = 'b'").first().proficiencia == 750.0
+
+
+def test_weights_that_became_invalid_leave_no_rate(spark, base):
+    """0.1 and 0.2 are replaced by better-scored rows of absent students."""
+    src, log = f"{base}/events", f"{base}/log"
+    _write_events(spark, src, [(1, _payload(_record(2024, "1", "a", 700.0, 0.1))), (2, _payload(_record(2024, "1", "b", 700.0, 0.2)))])
+    _write_events(spark, src, [(i, _payload(_record(2024, "1", s, 800.0, 1.0, presenca="0"))) for i, s in ((3, "a"), (4, "b"))])
+    log_best_records(event_stream(spark, src, max_files_per_trigger=1), log, f"{base}/ckpt")
+    (row,) = lit.weighted_indicator(lit.flag_students(best_of_log(spark, log))).collect()
+    assert (row.qtd_alunos, row.peso_total, row.indicador_alfabetizacao) == (2, 0.0, None)
+
+
+def test_late_deliveries(spark, base):
+    """Made-up deliveries: a worse copy is late only after a better one."""
+    from datetime import datetime, timedelta
+
+    from leitura.plans import stream_jobs
+
+    copies = {1: ("a", 700.0), 2: ("a", 800.0), 3: (None, 710.0), 4: (None, 720.0), 5: ("c", 700.0)}
+    _write_events(spark, f"{base}/eventos_alunos.parquet", [(i, _payload(_record(2024, "1", *c, 1.0))) for i, c in copies.items()] + [(6, b"{broken")])
+    start = datetime(2025, 3, 3, 5)
+    # (message, minutes after the start, late)
+    arrivals = [(1, 0, 0), (2, 1, 0), (1, 1, 0), (1, 2, 1), (2, 90, 0), (1, 200, 1), (4, 5, 0), (3, 5, 0), (3, 300, 1), (5, 9, 0), (5, 10, 0), (6, 1, 0), (7, 1, 0)]
+    rows = [(i, m, start + timedelta(minutes=t)) for i, (m, t, _) in enumerate(arrivals)]
+    spark.createDataFrame(rows, "delivery_id long, message_id long, arrival_time timestamp").write.parquet(f"{base}/entregas_eventos.parquet")
+    got = stream_jobs.late_event_report(spark, base).collect()
+    assert (sum(r.entregas for r in got), sum(r.atrasadas for r in got)) == (11, 3)
 
 
 def test_published_events_decode_to_the_sample(spark, sf001):
@@ -172,45 +198,3 @@ def test_redelivered_records_land_whole_and_dedup_to_one(spark, base):
     again = land_events(event_stream(spark, src), bronze, quarantine, ckpt, idle_timeout=None)
     assert (again.landed, again.quarantined) == (0, 0)
     assert spark.read.parquet(bronze).count() == 546
-
-
-def test_partial_best_agrees_with_spark_top1(spark):
-    """Made-up rows with ties, NULLs, NaNs and a hot NULL key."""
-    import random
-
-    from leitura.streaming import dedup
-
-    rng = random.Random(5)
-    rows = []
-    for i in range(600):
-        key = None if i % 3 == 0 else f"s{rng.randrange(40)}"
-        score = rng.choice([None, float("nan"), 743.0, 742.75, 700.0 + rng.randrange(5)])
-        rows.append(
-            (rng.choice([2023, 2024, None]), rng.choice(["1", "2", None]), rng.choice(["e1", "e2"]), key, "2",
-             rng.choice(["2", "3"]), rng.choice(["1", "0", "x", None]), "1", rng.choice(["1", "0"]), score,
-             rng.choice([None, 1.0, 2.5]), rng.choice(["2025-03-03T05:00:00", "2025-03-03T06:00:00", None]))
-        )
-    df = spark.createDataFrame(rows, dedup.LANDED_SCHEMA)
-    want = rows_of(merge_redeliveries(df))
-    pdf = df.toPandas()
-    pdf["__score_null"] = [r[9] is None for r in rows]
-    pdf["__weight_null"] = [r[10] is None for r in rows]
-    out = next(dedup._partial_best(iter([pdf])))
-    assert len(out) == len(want)
-    def restore(rec: dict) -> tuple:
-        out = []
-        for f in dedup.LANDED_SCHEMA.fields:
-            v = rec[f.name]
-            if f.name == "proficiencia":
-                v = None if rec["__score_null"] else float(v)
-            elif f.name == "peso_aluno":
-                v = None if rec["__weight_null"] else float(v)
-            elif v is None or (isinstance(v, float) and math.isnan(v)):
-                v = None
-            elif f.name == "ano":
-                v = int(v)
-            out.append(v)
-        return tuple(out)
-
-    back = spark.createDataFrame([restore(r) for r in out.to_dict("records")], dedup.LANDED_SCHEMA)
-    assert rows_of(back) == want
