@@ -34,20 +34,38 @@ def rotate_speakers(messages: DataFrame) -> DataFrame:
     ``speaker`` says, with the end sign. The role ``system`` sets the scene and
     takes no part. Each part covers up to TURNS turn numbers, in which equal
     rows count once and turns with one number are ordered by speaker and text.
-    Messages without a turn number stand alone in parts of their own, below 0.
-    A NULL role speaks as ``unknown``, a NULL text is empty, and messages with
-    no conversation are left out. A participant who is silent in a part gets
-    no example of it.
+    Every participant gets every part, with an empty mask where they are silent,
+    and each part opens with the system messages that came before it; but for
+    these, a speaker's parts joined in order are the whole dialogue.
+
+    Messages without a turn number stand alone in parts of their own, below 0,
+    after all system messages; a system message without one opens part 0. A
+    NULL role speaks as ``unknown``, a NULL text is empty, and messages with no
+    conversation are left out.
     """
     clean = messages.where("conv_id is not null").select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")
-    ).distinct()
-    alone = -1 - F.pmod(F.xxhash64("speaker", "text"), F.lit(2**62))
-    parts = clean.withColumn("part", F.coalesce(F.floor(F.col("turn") / TURNS), alone)).groupBy("conv_id", "part").agg(
-        F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")
     )
-    speakers = F.array_remove(F.array_distinct(F.transform("turns", lambda t: t["speaker"])), "system")
-    views = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("speaker"))
+    system = F.col("speaker") == "system"
+    alone = F.when(system, 0).otherwise(-1 - F.pmod(F.xxhash64("speaker", "text"), F.lit(2**62)))
+    clean = clean.withColumn("part", F.coalesce(F.floor(F.col("turn") / TURNS), alone))
+    turn = F.struct("turn", "speaker", "text")
+    parts = clean.distinct().groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+
+    # What a part of a longer conversation can't tell by itself. It is dealt out
+    # by part, so that no machine has to hold a whole conversation.
+    longer = clean.groupBy("conv_id").agg(
+        F.collect_set("part").alias("parts"),
+        F.collect_set(F.when(~system, F.col("speaker"))).alias("everyone"),
+        F.collect_set(F.when(system, F.struct("part", turn.alias("said")))).alias("scene"),
+    ).where(F.size("parts") > 1).select("conv_id", F.explode("parts").alias("part"), "everyone", "scene")
+    before = F.filter("scene", lambda s: (F.col("part") < 0) | (s["part"] < F.col("part")))
+    longer = longer.select("conv_id", "part", "everyone", F.transform(F.array_sort(before), lambda s: s["said"]).alias("before"))
+
+    present = F.array_remove(F.array_distinct(F.transform("turns", lambda t: t["speaker"])), "system")
+    views = parts.join(longer, ["conv_id", "part"], "left").select(
+        "conv_id", "part", F.coalesce(F.concat("before", "turns"), "turns").alias("turns"), F.explode(F.coalesce("everyone", present)).alias("speaker")
+    )
     said = views.select("conv_id", "part", "speaker", F.transform("turns", lambda t: _message(t, F.col("speaker"))).alias("said"))
     lengths = F.transform("said", lambda m: F.length(m["head"]) + F.length(m["words"]))
 

@@ -142,6 +142,21 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert said == {"ann": ["Hi.<|end|>", "<|end|>"], "bob": ["Hello Ann.<|end|>"], "unknown": ["?<|end|>"]}
 
 
+def test_parts_of_a_long_talk_join_to_the_whole(spark):
+    # A made-up talk in which cyd speaks once, near the end, and dan without a turn number.
+    talk = [(0, "system", "Be kind."), *((i, ("ann", "bob")[i % 2], f"Line {i}.") for i in range(1, 150)), (150, "cyd", "Bye."), (None, "dan", "Psst.")]
+    found = rotate_speakers(spark.createDataFrame([(1, *t) for t in talk], "conv_id long, turn int, role string, text string")).collect()
+    scene = "<|system|>\nBe kind.<|end|>\n"
+    assert all(r.text.startswith(scene) and r.text.count(scene) == 1 for r in found)
+    for speaker in ("ann", "bob", "cyd", "dan"):
+        parts = sorted((r for r in found if r.speaker == speaker), key=lambda r: r.part)
+        whole = "".join(r.text.removeprefix(scene) for r in parts)
+        heads = [(("assistant" if who == speaker else f"user name={who}"), text) for _, who, text in [talk[-1], *talk[1:-1]]]
+        assert whole == "".join(f"<|{head}|>\n{text}<|end|>\n" for head, text in heads)
+        said = [r.text[s.start : s.end] for r in parts for s in r.mask]
+        assert said == [f"{text}<|end|>" for head, text in heads if head == "assistant"]
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_substrings, group_similar])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
