@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leitura.llm.example_pages import EXAMPLE_PAGES
+from leitura.llm.example_pages import EXAMPLE_PAGES, assembled_pages
 
 SPACE = re.compile(r"\s+")
 #: Elements whose content is no text of the page.
@@ -35,25 +35,66 @@ FURNITURE_NAMES = re.compile(
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "in_furniture")
 
 
+#: What may stand in a page's head; anything else ends it, closed or not.
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+#: A block of so many words that aren't links is prose.
+PROSE_WORDS = 10
+
+
+class Element:
+    """An open container. ``furniture`` says that its tag marks it as such;
+    ``named``, that its class or id does, or that it is a form. These can also
+    stand around a whole page, which shows only by what they hold; ``early``
+    ones began before the page's article."""
+
+    __slots__ = ("tag", "parent", "silent", "article", "furniture", "named", "marked", "early")
+
+    def __init__(self, tag: str, parent: Element | None = None, names: str = "", marked: bool = False, early: bool = True) -> None:
+        self.tag, self.parent, self.early = tag, parent, early
+        self.silent = tag in SILENT or bool(parent and parent.silent)
+        self.article = tag in ("article", "main") or bool(parent and parent.article)
+        self.marked = marked or bool(parent and parent.marked)
+        self.furniture = tag in FURNITURE and tag != "form"
+        # Names on the page itself tell what it has, not what it is.
+        self.named = tag == "form" or tag not in ("html", "body", "main") and bool(FURNITURE_NAMES.search(names))
+
+    def in_furniture(self) -> bool:
+        element = self
+        while element and not (element.furniture or element.named):
+            element = element.parent
+        return element is not None
+
+
 class BlockReader(HTMLParser):
-    """Collects (text, words, linked words, in article, in furniture, marked)
-    for every block; ``marked`` is for examples only."""
+    """Collects (text, words, linked words, element) for every block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple] = []
-        # Open containers: (tag, silent, article, furniture, marked).
-        self.open: list[tuple] = [("", False, False, False, False)]
+        self.open = [Element("")]
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
+        #: Blocks of prose outside furniture so far, and whether an article began there.
+        self.prose, self.begun = 0, False
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.blocks.append((text, text.count(" ") + 1, self.linked, *self.open[-1][2:]))
+            words = text.count(" ") + 1
+            self.blocks.append((text, words, self.linked, self.open[-1]))
+            if self.prose < 2 and words - self.linked >= PROSE_WORDS and not self.open[-1].in_furniture():
+                self.prose += 1
         self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        for i, element in enumerate(self.open):
+            if element.tag == "head":
+                del self.open[i:]
+                break
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.open[-1].tag == "head" and tag not in HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         elif tag == "a":
@@ -62,14 +103,22 @@ class BlockReader(HTMLParser):
             return
         self.end_block()
         self.in_link = False
-        if tag == "p" and self.open[-1][0] == "p":
+        if tag == "p" and self.open[-1].tag == "p":
             self.open.pop()
-        _, silent, article, furniture, marked = self.open[-1]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        self.open.append((
-            tag, silent or tag in SILENT, article or tag in ("article", "main"),
-            furniture or tag in FURNITURE or bool(FURNITURE_NAMES.search(names)), marked or ("data-main", None) in attrs,
-        ))
+        self.open.append(Element(tag, self.open[-1], names, ("data-main", None) in attrs, self.prose < 2 and not self.begun))
+        if tag in ("article", "main"):
+            self.begin_article(tag)
+
+    def begin_article(self, tag: str) -> None:
+        """What the page's article stands in is no furniture. Later sections may
+        hold articles of their own, such as comments, and stay what they are."""
+        for element in self.open:
+            if tag == "main":
+                element.furniture = element.named = False
+            elif element.early:
+                element.named = False
+        self.begun = self.begun or not self.open[-1].in_furniture()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -78,26 +127,59 @@ class BlockReader(HTMLParser):
             return
         self.end_block()
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if self.open[-1].tag == "head" and data.strip():
+            self.end_head()
+        if not self.open[-1].silent:
             self.parts.append(data)
             if self.in_link:
                 self.linked += len(data.split())
 
 
+def outermost_marks(blocks: list[tuple]) -> list[Element | None]:
+    """The outermost furniture that each block stands in."""
+    found: dict[Element | None, Element | None] = {None: None}
+    for *_, element in blocks:
+        path = []
+        while element not in found:
+            path.append(element)
+            element = element.parent
+        for e in reversed(path):
+            found[e] = found[e.parent] or (e if e.furniture or e.named else None)
+    return [found[block[3]] for block in blocks]
+
+
+def unwrap(blocks: list[tuple]) -> list[Element | None]:
+    """The outermost furniture of each block. Where all but links stands in some,
+    one that holds prose and more is the page itself, whatever its name."""
+    while True:
+        marks = outermost_marks(blocks)
+        held: dict[Element | None, list[int]] = {}
+        for (_, words, linked, _), mark in zip(blocks, marks):
+            if 2 * linked < words:
+                held.setdefault(mark, []).append(words - linked)
+        pages = [mark for mark, sizes in held.items() if mark and not mark.furniture and len(sizes) > 1 and max(sizes) >= PROSE_WORDS]
+        if None in held or not pages:
+            return marks
+        for element in pages:
+            element.named = False
+
+
 def read_blocks(html: str) -> tuple[list[tuple], np.ndarray]:
-    """The blocks of a page and a row of FEATURES for each."""
+    """The blocks of a page as (text, words, linked words, element) and a row of
+    FEATURES for each."""
     reader = BlockReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
+    marks = unwrap(reader.blocks)
     own = np.array([(b[1], min(b[2] / b[1], 1.0)) for b in reader.blocks], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    around = np.array([b[3:5] for b in reader.blocks], float).reshape(-1, 2)
+    around = np.array([(b[3].article, bool(mark)) for b, mark in zip(reader.blocks, marks)], float).reshape(-1, 2)
     return reader.blocks, np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], around])
 
 
@@ -128,10 +210,12 @@ def is_main(tree: tuple | bool, row: list[float]) -> bool:
     return tree
 
 
-def train(pages: tuple[str, ...] = EXAMPLE_PAGES) -> tuple | bool:
-    """A tree from pages whose main text is in elements marked ``data-main``."""
+def train(pages: tuple[str, ...] = ()) -> tuple | bool:
+    """A tree from pages whose main text is in elements marked ``data-main``, by
+    default the example pages."""
+    pages = pages or (*EXAMPLE_PAGES, *assembled_pages())
     read = [read_blocks(page) for page in pages]
-    return grow_tree(np.vstack([rows for _, rows in read]), np.array([b[5] for blocks, _ in read for b in blocks]))
+    return grow_tree(np.vstack([rows for _, rows in read]), np.array([b[3].marked for blocks, _ in read for b in blocks]))
 
 
 @lru_cache(maxsize=1)

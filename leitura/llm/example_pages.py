@@ -1,6 +1,8 @@
 """Small example pages, made up to train the main-text classifier. Elements
 marked ``data-main`` hold the main text; all else is page furniture."""
 
+import random
+
 EXAMPLE_PAGES = (
     """<html><head><title>Tide tables</title></head><body><nav><ul><li><a href="/">Home</a></li><li><a href="/sea">Sea</a></li>
     <li><a href="/log">Log</a></li></ul></nav><div class="ad">Buy a new compass today and save.</div><article data-main><h1>Tide tables</h1>
@@ -28,3 +30,38 @@ EXAMPLE_PAGES = (
     <div class="advert">Warm boots, half price, this week only at the store on the corner of the market square.</div>
     <p data-main>Trains run.</p></article><div class="related"><a href="/y">Last year's snow</a></div></body>""",
 )
+
+
+def assembled_pages(count: int = 150) -> tuple[str, ...]:
+    """Pages put together from made-up blocks, the same ones each time. In an
+    article a block of any length is main text. On pages without names, short
+    lines beside links are furniture, while those among paragraphs, and headings
+    over them, belong to the text."""
+    pick = random.Random(5)
+
+    def say(least: int, most: int) -> str:
+        return " ".join(pick.choice(("tide", "stone", "boat", "calm", "winter")) for _ in range(pick.randint(least, most)))
+
+    def links() -> str:
+        return "".join(f"<div><a href=/>{say(1, 5)}</a></div>" for _ in range(pick.randint(1, 3)))
+
+    def named() -> str:
+        return f"<div class={pick.choice(('ad', 'comments', 'sidebar', 'cookie'))}><p>{say(1, 40)}</p></div>"
+
+    def edge() -> str:
+        """Links, also with a short line before or after them, or named furniture."""
+        line = lambda: f"<div>{say(1, 6)}</div>"
+        return "".join(pick.choice((links, named, lambda: line() + links(), lambda: links() + line()))() for _ in range(pick.randint(0, 3)))
+
+    def text(article: bool) -> str:
+        short, long = lambda: f"<p data-main>{say(1, 8)}</p>", lambda: f"<p data-main>{say(12, 80)}</p>"
+        if article:
+            return "".join(pick.choice((short, short, long, long, named, links))() for _ in range(pick.randint(1, 9)))
+        middle = "".join(pick.choice((short, short, long))() for _ in range(pick.randint(0, 6)))
+        return pick.choice(("", f"<h2 data-main>{say(1, 8)}</h2>")) + long() + pick.choice(("", middle + long()))
+
+    pages = []
+    for i in range(count):
+        body = f"<article>{text(True)}</article>" if i % 2 else f"<div>{text(False)}</div>"
+        pages.append(f"<body>{edge()}{body}{edge()}</body>")
+    return tuple(pages)

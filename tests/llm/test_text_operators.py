@@ -123,6 +123,24 @@ def test_main_text(spark):
     assert sorted(len(r.text) for r in extract_main_text(pages).collect()) == [0, 0, 49, 49]
 
 
+#: Made-up text of a page.
+STORY = "<h1>Snow</h1><p>The pass is closed until the plough has been there twice, which may take all day.</p><p>Trains run.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body class=has-sidebar><nav><a href=x>Up</a></nav><article>{}</article><div class=sidebar><p>Boots for sale.</div>",
+    "<form><div class=menu>Menu</div><article>{}</article><footer>Contact us</footer></form>",
+    "<form><div class=menu><a href=x>Up</a></div><div>{}</div><footer>Contact us</footer></form>",
+    "<head><title>t</title><body><article>{}</article>",
+    "<head><title>t</title><div>{}</div>",
+    "<article>{}</article><div id=comments><article><p>I liked this one a lot and will be back for more of it soon.</article></div>",
+    "<div>Welcome</div><div><a href=x>Up</a></div><div>{}</div><p>It opens when all is dry.</p><div>Print</div><div><a href=y>More</a></div>",
+])
+def test_main_text_whatever_stands_around_it(page):
+    text = main_text(page.format(STORY), train()).removesuffix(" It opens when all is dry.")
+    assert text == "Snow The pass is closed until the plough has been there twice, which may take all day. Trains run."
+
+
 def test_urls(spark):
     urls = [None, "x", "HTTPS://A.Org/p?q#z", "http://example.org", "http://www.example.org/es/1", "http://forg/a", "ftp://b.net/long/way"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
