@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_contaminated, drop_low_quality, drop_near_duplicates
 from leitura.llm.boilerplate import extract_main_text, main_text, train
 from leitura.llm.decontaminate import find_contamination
 from leitura.llm.dialogues import rotate_speakers
@@ -21,6 +22,7 @@ from leitura.llm.quality import certified_levels, judge_quality
 from leitura.llm.similar import group_similar
 from leitura.llm.substrings import remove_repeated_substrings
 from leitura.llm.urls import UrlRule, judge_urls
+from leitura.sources.workspace import materialize
 from tests.llm import brute
 
 #: Has a column named like one that the operators make.
@@ -180,6 +182,21 @@ def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).count() == 0
 
 
+def test_every_row_is_judged_by_its_own_text(spark, tmp_path):
+    # Made-up documents with missing and repeated ids.
+    say = lambda start, n=60: " ".join(f"w{i}" for i in range(start, start + n))
+    passage = say(5000, 40)
+    texts = [(1, say(0)), (1, "Too short."), (None, "Short too."), (None, say(0) + " end"), (None, say(100)), (None, say(100) + " end"), (None, passage), (2, passage + " x"), (2, say(200))]
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, "en") for i, t in texts], "doc_id long, text string, lang string")
+    for stage in (drop_low_quality, drop_near_duplicates, drop_contaminated):
+        docs = materialize(stage(spark, docs, str(tmp_path)), "test")
+    left = [(r.doc_id, r.text) for r in docs.collect()]
+    assert len(left) == 3 and (1, say(0)) in left and (2, say(200)) in left
+    assert {t for i, t in left if i is None} <= {say(100), say(100) + " end"}
+
+
 def test_known_tables(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     table = spark.read.parquet(f"{root}/documents.parquet")
