@@ -221,12 +221,38 @@ def group_similar(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", te
         return _group_similar(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), percent)
 
 
-def _group_similar(texts: DataFrame, percent: int) -> DataFrame:
+def link_similar(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """All links behind the groups, as two tables: (node, other) for each pair of
+    different token sets whose similarity is at least ``percent`` / 100, with
+    node > other, and (doc_id, node) for every row that has tokens. Documents of
+    one node are linked as well. Sets that only rows without an id have are in no
+    pair.
+
+    Unlike groups, links can grow with the square of a group's size.
+    """
+    with small_batches(docs.sparkSession):
+        texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+        nodes, named, bands, texts = _named_nodes(texts)
+        rows = materialize(_prefix_rows(texts, bands, percent).select("token", "node", "size").distinct(), "similar-prefixes")
+        near = (F.col("size") * 100 >= F.col("other_size") * percent) & (F.col("other_size") * 100 >= F.col("size") * percent)
+        pairs = rows.join(rows.toDF("token", "other", "other_size"), "token").where((F.col("node") > F.col("other")) & near)
+        pairs = pairs.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct().checkpoint()
+        links = _similar(pairs, texts, named, bands, percent).checkpoint()
+    return links.toDF("node", "other"), nodes.where("size > 0").select("doc_id", "node")
+
+
+def _named_nodes(texts: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray, DataFrame]:
+    """The node of each row, the distinct nodes with tokens, the frequency bands,
+    and one text for each node."""
     nodes = _nodes(texts).checkpoint()
     named = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("sketch").alias("sketch")).checkpoint()
     bands = frequency_bands(texts)
     # One text stands for all with the same set.
-    texts = pick(texts, id_table(named.select("first_id").where("first_id is not null")))
+    return nodes, named, bands, pick(texts, id_table(named.select("first_id").where("first_id is not null")))
+
+
+def _group_similar(texts: DataFrame, percent: int) -> DataFrame:
+    nodes, named, bands, texts = _named_nodes(texts)
 
     # The hub of a token is the node with least of its own: among the edited
     # copies of a text that is the original, which all of them resemble most.

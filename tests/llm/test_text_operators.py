@@ -19,7 +19,7 @@ from leitura.llm.passages import remove_repeated_passages
 from leitura.llm.pieces import encode_texts, standard_model
 from leitura.llm.privacy import find_personal_data, redact_documents
 from leitura.llm.quality import certified_levels, judge_quality
-from leitura.llm.similar import group_similar
+from leitura.llm.similar import group_similar, link_similar
 from leitura.llm.substrings import remove_repeated_substrings
 from leitura.llm.urls import UrlRule, judge_urls
 from leitura.sources.workspace import materialize
@@ -67,6 +67,19 @@ def test_similar_groups(docs, texts):
     assert rows(group_similar(docs), "n_shingles", "component_id") == brute.near_duplicates(texts)
 
 
+def test_links_within_a_group(spark):
+    # Made-up texts: each differs from the next by a few words, the first from the last by many.
+    words = [f"w{i}" for i in range(200)]
+    texts = {i: " ".join(words[8 * i : 8 * i + 140]) for i in range(6)} | {6: " ".join(words[:140]), 7: "", 8: "else"}
+    grams = {i: {tuple(t.split()[j : j + 5]) for j in range(len(t.split()) - 4)} for i, t in texts.items()}
+    want = {(a, b) for a in texts for b in texts if a < b and 10 * len(grams[a] & grams[b]) >= 8 * len(grams[a] | grams[b]) > 0}
+    links, members = link_similar(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    node = {r.doc_id: r.node for r in members.collect()}
+    found = {frozenset(r) for r in links.collect()}
+    assert node[0] == node[6] and set(node) == set(texts) - {7}
+    assert {(a, b) for a in node for b in node if a < b and (node[a] == node[b] or {node[a], node[b]} in found)} == want
+
+
 def test_contamination(spark, docs, texts):
     items = {1: texts[8][200:900], 20: "one TWO", 3: None, 4: "", 5: texts[13][:300]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
