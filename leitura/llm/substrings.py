@@ -1,11 +1,11 @@
-"""Remove long byte strings that occurred before, by suffix buckets.
-
-As when a suffix array is built by bucket-pointer refinement, every position
-starts in the bucket of its first eight bytes. A bucket is then refined by the
-bucket that lies a little further on, and each refinement works on the result
-of the last, until positions in one bucket agree in ``min_bytes`` bytes. Bucket
-names are hashes, so all machines give a bucket the same name, and positions
-meet across documents by name; the order among buckets is not needed.
+"""Remove long byte strings that occurred before.
+
+Each position gets a hash of the ``min_bytes`` bytes from there on. As when a
+suffix array is built by bucket-pointer refinement, it starts from the first
+eight bytes and is refined by the hash that lies a little further on, each time
+working on the last result. Positions are not sorted across documents: equal
+strings are found by the anchors and block hashes of ``repeats``, which spares
+sending a row for every byte.
 """
 
 from __future__ import annotations
