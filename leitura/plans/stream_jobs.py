@@ -1,9 +1,9 @@
 """Jobs over the student event stream, one function of (spark, root) each.
 
 ``root`` holds the delivered messages as the Parquet source
-``eventos_alunos``; streaming jobs read it with Spark's file source, and
-write their sinks and checkpoints under a fresh folder of the shared
-checkpoint folder.
+``eventos_alunos``; streaming jobs read it with Spark's file source. What they
+land, and how far they got, is kept in a folder of the shared checkpoint folder
+that follows from ``root``: started again, they take in what is new.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from leitura.operators import joins
 from leitura.plans import layers
 from leitura.plans import literacy as lit
 from leitura.plans.queries import busiest_state, students_of_state
-from leitura.plans.sources import EVENTS, Sources
-from leitura.sources.catalog import ensure_database, register_external
+from leitura.plans.sources import DELIVERIES, EVENTS, Sources
+from leitura.sources.catalog import ensure_database
+from leitura.sources.progress import FollowedFiles
 from leitura.sources.tables import stream_location
 from leitura.sources.workspace import run_dir, shared_dir
-from leitura.streaming.dedup import LANDED_SCHEMA, best_of_log, log_best_records, merge_redeliveries
+from leitura.streaming.dedup import best_of_log, log_best_records, merge_redeliveries
+from leitura.streaming.deliveries import DeliveryLog, delivery_runs
 from leitura.streaming.events import (
-    DECODED_COLUMNS,
     LANDED_COLUMNS,
     RECORD_FIELDS,
     STAMP,
@@ -33,44 +34,20 @@ from leitura.streaming.events import (
     encode_events as encode,
     mark_decodable,
 )
-from leitura.streaming.landing import IDLE_TIMEOUT, event_stream, land_events
+from leitura.streaming.landed import TARGET_BYTES, LandedStream
+from leitura.streaming.landing import IDLE_TIMEOUT, event_stream
 
-# Landed bronze rows: decoded record plus message id and publish time.
-LANDED_READ_SCHEMA = "message_id bigint, publish_time timestamp, " + ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in LANDED_SCHEMA.fields
-)
-QUARANTINE_READ_SCHEMA = "message_id bigint, publish_time timestamp, value binary"
-
-
-class StreamRun:
-    """Folders of one landing deployment: bronze, quarantine, checkpoints.
-
-    Unless ``base`` is given they follow from the job and its source, so a job
-    that is started again goes on where it stopped. New events must come as new
-    files; a file once read is not read again.
-    """
-
-    def __init__(self, spark: SparkSession, label: str, root: str, base: str | None = None):
-        source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
-        base = base or f"{shared_dir(spark)}/leitura/landing/{label}-{source}"
-        self.spark = spark
-        self.bronze = f"{base}/bronze/alunos_streaming"
-        self.quarantine = f"{base}/bronze/alunos_streaming_quarentena"
-        self.checkpoint = f"{base}/checkpoints/landing"
-        self.base = base
-
-    def land(self, root: str, idle_timeout: float | None, max_files_per_trigger: int | None = None):
-        events = _events(self.spark, root, max_files_per_trigger)
-        run = land_events(events, self.bronze, self.quarantine, self.checkpoint, idle_timeout)
-        ensure_database(self.spark, layers.BRONZE, f"{layers.warehouse(self.spark)}/{layers.BRONZE}.db")
-        register_external(self.spark, f"{layers.BRONZE}.{layers.STREAM_TABLE}", self.bronze, layers.STREAM_PARTITIONS)
-        return run
+def _home(spark: SparkSession, root: str, what: str) -> str:
+    """The folder that belongs to the sources under ``root``, the same on every call."""
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/leitura/{what}/{source}"
 
-    def landed(self) -> DataFrame:
-        return self.spark.read.schema(LANDED_READ_SCHEMA).parquet(self.bronze)
 
-    def quarantined(self) -> DataFrame:
-        return self.spark.read.schema(QUARANTINE_READ_SCHEMA).parquet(self.quarantine)
+def landed_stream(spark: SparkSession, root: str) -> LandedStream:
+    """The landed table of the events under ``root``. All jobs that land them
+    share it, so each delivery lands once whichever job comes first."""
+    ensure_database(spark, layers.BRONZE, f"{layers.warehouse(spark)}/{layers.BRONZE}.db")
+    return LandedStream(spark, _home(spark, root, "landing"), *stream_location(spark, root, EVENTS), f"{layers.BRONZE}.{layers.STREAM_TABLE}")
 
 
 def _events(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -94,42 +71,68 @@ def decode_events(spark: SparkSession, root: str) -> DataFrame:
     """Stream the delivered messages through the decoder; the decodable
     ones, typed, with message id and publish time (undecodable ones land in
     the quarantine)."""
-    run = StreamRun(spark, "decode_events", root)
-    run.land(root, idle_timeout=None)
-    return run.landed().select(*DECODED_COLUMNS)
+    stream = landed_stream(spark, root)
+    stream.land(idle_timeout=None)
+    return stream.rows()
 
 
-def land_microbatches(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land the stream in micro-batches into year-partitioned bronze and read
-    the landed table back (redeliveries kept)."""
-    run = StreamRun(spark, "land_microbatches", root)
-    run.land(root, idle_timeout=None, max_files_per_trigger=max_files_per_trigger)
-    return run.landed().select(*LANDED_COLUMNS)
+def land_microbatches(spark: SparkSession, root: str, lote: int = 25, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land the stream into year-partitioned bronze, ``lote`` messages at a time,
+    and read the landed table back (redeliveries kept).
+
+    Each batch is a file of its own, so large logs want a larger ``lote``;
+    ``compact_landed_events`` merges the files afterwards.
+    """
+    stream = landed_stream(spark, root)
+    stream.land(idle_timeout=None, messages_per_file=lote, max_files_per_trigger=max_files_per_trigger)
+    return stream.rows().select(*LANDED_COLUMNS)
 
 
 def drain_and_resume(spark: SparkSession, root: str, idle_timeout: float = IDLE_TIMEOUT) -> DataFrame:
     """Drain the backlog and stop when idle, then resume from the same
     checkpoint until idle again: the second run lands only what arrived in
     between (nothing, on a table that does not grow). Returns the landed
-    rows per year after both runs."""
-    run = StreamRun(spark, "drain_and_resume", root)
-    run.land(root, idle_timeout=idle_timeout)
-    run.land(root, idle_timeout=idle_timeout)
-    return _per_year(run.landed())
+    rows per year after both runs; ``landed_stream(spark, root).runs()`` has
+    what each run landed."""
+    stream = landed_stream(spark, root)
+    stream.land(idle_timeout)
+    stream.land(idle_timeout)
+    return _per_year(stream.rows())
 
 
 def land_event_stream(spark: SparkSession, root: str, idle_timeout: float = IDLE_TIMEOUT) -> DataFrame:
     """Consume the stream into bronze until idle: landed rows per year and
     the quarantined message count."""
-    run = StreamRun(spark, "land_event_stream", root)
-    run.land(root, idle_timeout=idle_timeout)
-    landed = _per_year(run.landed()).select("ano", F.lit(False).alias("quarentena"), "linhas")
-    bad = run.quarantined().agg(F.count(F.lit(1)).alias("linhas")).select(
+    stream = landed_stream(spark, root)
+    stream.land(idle_timeout)
+    landed = _per_year(stream.rows()).select("ano", F.lit(False).alias("quarentena"), "linhas")
+    bad = stream.quarantined().agg(F.count(F.lit(1)).alias("linhas")).select(
         F.lit(None).cast("long").alias("ano"), F.lit(True).alias("quarentena"), "linhas"
     )
     return landed.unionByName(bad)
 
 
+def compact_landed_events(spark: SparkSession, root: str, tamanho_alvo: int = TARGET_BYTES) -> DataFrame:
+    """Land what is new, then merge the small files of the landed table; rows and
+    data files per year afterwards."""
+    stream = landed_stream(spark, root)
+    stream.land(idle_timeout=None)
+    return stream.compact(tamanho_alvo)
+
+
+def replay_delivery_log(spark: SparkSession, root: str, lote: int = 25, ocioso: float = IDLE_TIMEOUT) -> DataFrame:
+    """Land the broker's deliveries by their log offsets, and report the runs that
+    a consumer would have made that stops after ``ocioso`` seconds without any:
+    deliveries, batches of ``lote`` messages, and rows landed and set aside."""
+    src = Sources(spark, root)
+    # Changed messages or a changed log are landed anew.
+    base = FollowedFiles(spark, _home(spark, root, "replay"), *stream_location(spark, root, EVENTS)).folder()
+    base = FollowedFiles(spark, base, *stream_location(spark, root, DELIVERIES)).folder()
+    log = DeliveryLog(spark, base)
+    log.land(src.entregas, src.eventos, lote)
+    return delivery_runs(log.deliveries(), lote, ocioso)
+
+
 # --------------------------------------------------------------- publishing
 
 
@@ -293,18 +296,18 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------- incremental results
 
 
-def _current_students(spark: SparkSession, root: str, label: str) -> DataFrame:
-    """Cleaned rows of the best records after streaming everything available."""
-    base = run_dir(spark, label)
+def _current_students(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned rows of the best records after streaming what is new."""
+    base = FollowedFiles(spark, _home(spark, root, "melhores"), *stream_location(spark, root, EVENTS)).folder()
     log_best_records(_events(spark, root), f"{base}/melhores", f"{base}/checkpoint")
     return lit.flag_students(best_of_log(spark, f"{base}/melhores"))
 
 
 def stream_indicator(spark: SparkSession, root: str) -> DataFrame:
     """Weighted indicator kept current over the deduplicated event stream."""
-    return lit.weighted_indicator(_current_students(spark, root, "stream_indicator"))
+    return lit.weighted_indicator(_current_students(spark, root))
 
 
 def stream_yearly_quality(spark: SparkSession, root: str) -> DataFrame:
     """Yearly quality counts kept current over the deduplicated event stream."""
-    return lit.yearly_quality(_current_students(spark, root, "stream_yearly_quality"))
+    return lit.yearly_quality(_current_students(spark, root))

@@ -57,8 +57,10 @@ def replace_table(
     and return the rows as written.
 
     Each version is written to a folder of its own before the table is pointed
-    at it. Readers never see an empty table, and frames that earlier calls
-    returned keep reading their own version.
+    at it, and frames that earlier calls returned keep reading their own version.
+    A table without partitions that keeps its columns is pointed there in one
+    step. Any other is registered anew, and for that moment readers don't find
+    it; ``leitura.plans.releases`` switches whole sets of tables without one.
     """
     spark = df.sparkSession
     path = table_version(spark, name)
@@ -66,7 +68,7 @@ def replace_table(
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
-    register_external(spark, name, path, partition_by, {f.name: f.dataType.simpleString() for f in df.schema.fields})
+    register_external(spark, name, path, partition_by, {f.name: f.dataType.simpleString() for f in df.schema.fields}, df.schema)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -94,9 +94,9 @@ def decoded(marked: DataFrame, keep: Sequence[str] = ("message_id", "publish_tim
     return marked.where(F.col(_OK)).select(*keep, *cols)
 
 
-def quarantined(marked: DataFrame) -> DataFrame:
+def quarantined(marked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The undecodable messages with their id, publish time and raw bytes."""
-    return marked.where(~F.col(_OK)).select(*QUARANTINE_COLUMNS)
+    return marked.where(~F.col(_OK)).select(*QUARANTINE_COLUMNS, *keep)
 
 
 def decode_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
