@@ -51,7 +51,7 @@ def external_partitioned(spark: SparkSession, root: str) -> DataFrame:
     write_parts(src.alunos, out, "ano")
     ensure_database(spark, layers.BRONZE, f"{layers.warehouse(spark)}/{layers.BRONZE}.db")
     name = f"{layers.BRONZE}.alunos"
-    register_external(spark, name, out, ["ano"])
+    register_external(spark, name, out, ["ano"], schema=src.alunos.schema)
     return _per_year(spark.table(name))
 
 

@@ -117,16 +117,21 @@ def register(
     """
     ensure_database(spark, database, f"{warehouse(spark)}/{database}.db")
     registered: list[tuple[str, bool]] = []
-    names = [s.name for s in manifest if not s.skip]
+    specs = {s.name: s for s in manifest if not s.skip}
+    names = list(specs)
     if STUDENTS in names and _exists(spark, f"{bronze_root}/{STREAM_TABLE}"):
         names.append(STREAM_TABLE)
     for name in names:
         path = f"{bronze_root}/{name}"
         if not _exists(spark, path):
             continue
-        partitioned = _is_partitioned(spark, path, "ano")
+        partitioned, schema = _is_partitioned(spark, path, "ano"), None
         keys = STREAM_PARTITIONS if name == STREAM_TABLE else ["ano"]
-        register_external(spark, f"{database}.{name}", path, keys if partitioned else [])
+        if not partitioned and name in specs and specs[name].partition_column:
+            # Without rows there are no folders to tell the columns from, nor how they are laid out.
+            schema = source_scan(spark, specs[name].source, specs[name].fmt).schema
+            partitioned = specs[name].partition_column in schema.names
+        register_external(spark, f"{database}.{name}", path, keys if partitioned else [], schema=schema)
         registered.append((name, partitioned))
     parts = []
     for name, partitioned in registered:
@@ -206,32 +211,39 @@ def run_waves(waves: list[list[tuple[str, object]]], max_workers: int = 4) -> No
             raise failures[0]
 
 
-def build_silver(
-    spark: SparkSession, bronze: dict[str, DataFrame], database: str = SILVER, max_workers: int = 4
-) -> DataFrame:
-    """Replace the ten silver tables from the bronze tables in ``bronze``
-    (keyed by source name). The cleaned students are written once and
-    re-read for the indicator and the quality table; the consolidated table
-    is partitioned by year and clustered. Independent tables are written
-    concurrently. Returns (tabela, linhas)."""
-    ensure_database(spark, database, f"{warehouse(spark)}/{database}.db")
+class CatalogTables:
+    """The tables of one catalog database, each replaced by itself."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark, self.database = spark, database
+        ensure_database(spark, database, f"{warehouse(spark)}/{database}.db")
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}")
 
-    def t(name: str) -> str:
-        return f"{database}.{name}"
+    def save(self, name: str, df: DataFrame) -> None:
+        replace_table(df, f"{self.database}.{name}")
+
+    def save_clustered(self, name: str, df: DataFrame, partition_by: str, cluster_by: list[str]) -> None:
+        write_clustered(df, f"{self.database}.{name}", partition_by, cluster_by)
+
+
+def write_silver(bronze: dict[str, DataFrame], tables: CatalogTables, max_workers: int = 4) -> None:
+    """Write the ten silver tables to ``tables`` from the bronze tables (keyed by
+    source name). The cleaned students are written once and read again for the
+    indicator and the quality table; independent tables are written
+    concurrently."""
+    t = tables.read
 
     def step(df_fn, name):
-        return (name, lambda: replace_table(df_fn(), t(name)))
+        return (name, lambda: tables.save(name, df_fn()))
 
     def consolidated() -> None:
         df = lit.consolidated_municipality(
-            spark.table(t("indicador_municipio")),
-            spark.table(t("municipio_tratado")),
-            spark.table(t("diretorio_municipio_tratado")),
-            spark.table(t("meta_municipio_tratada")),
-            spark.table(t("meta_uf_tratada")),
-            spark.table(t("meta_brasil_tratada")),
+            t("indicador_municipio"), t("municipio_tratado"), t("diretorio_municipio_tratado"),
+            t("meta_municipio_tratada"), t("meta_uf_tratada"), t("meta_brasil_tratada"),
         )
-        write_clustered(df, t("consolidado_municipio"), "ano", CONSOLIDATED_CLUSTER)
+        tables.save_clustered("consolidado_municipio", df, "ano", CONSOLIDATED_CLUSTER)
 
     run_waves(
         [
@@ -245,40 +257,50 @@ def build_silver(
                 step(lambda: lit.unpivot_state_targets(bronze[STATE_TARGETS]), "meta_uf_tratada"),
             ],
             [
-                step(lambda: lit.weighted_indicator(spark.table(t("alunos_tratados"))), "indicador_municipio"),
-                step(lambda: lit.yearly_quality(spark.table(t("alunos_tratados"))), "controle_qualidade_ano"),
+                step(lambda: lit.weighted_indicator(t("alunos_tratados")), "indicador_municipio"),
+                step(lambda: lit.yearly_quality(t("alunos_tratados")), "controle_qualidade_ano"),
             ],
             [("consolidado_municipio", consolidated)],
         ],
         max_workers,
     )
-    return _counts(spark, database, SILVER_TABLES)
 
 
-def build_gold(spark: SparkSession, silver: str = SILVER, database: str = GOLD, max_workers: int = 4) -> DataFrame:
-    """Replace the three gold tables from the silver tables; the state
-    summary is computed from the freshly written targets table, the other
-    two concurrently. Returns (tabela, linhas)."""
-    ensure_database(spark, database, f"{warehouse(spark)}/{database}.db")
+def write_gold(silver: CatalogTables, tables: CatalogTables, max_workers: int = 4) -> None:
+    """Write the three gold tables to ``tables`` from the silver tables; the state
+    summary is computed from the freshly written targets table, the other two
+    concurrently."""
 
     def targets() -> None:
-        indicator = spark.table(f"{silver}.indicador_municipio")
-        latest = lit.latest_target(spark.table(f"{silver}.meta_municipio_tratada"))
-        directory = spark.table(f"{silver}.diretorio_municipio_tratado")
-        replace_table(lit.targets_vs_results(indicator, latest, directory), f"{database}.metas_resultados_municipio")
+        latest = lit.latest_target(silver.read("meta_municipio_tratada"))
+        tables.save("metas_resultados_municipio", lit.targets_vs_results(silver.read("indicador_municipio"), latest, silver.read("diretorio_municipio_tratado")))
 
     def evolution() -> None:
-        indicator = spark.table(f"{silver}.indicador_municipio")
-        directory = spark.table(f"{silver}.diretorio_municipio_tratado")
-        replace_table(lit.indicator_evolution(indicator, directory), f"{database}.evolucao_indicador_municipio")
+        tables.save("evolucao_indicador_municipio", lit.indicator_evolution(silver.read("indicador_municipio"), silver.read("diretorio_municipio_tratado")))
 
     def summary() -> None:
-        replace_table(lit.state_summary(spark.table(f"{database}.metas_resultados_municipio")), f"{database}.resumo_uf")
+        tables.save("resumo_uf", lit.state_summary(tables.read("metas_resultados_municipio")))
 
     run_waves(
         [[("metas_resultados_municipio", targets), ("evolucao_indicador_municipio", evolution)], [("resumo_uf", summary)]],
         max_workers,
     )
+
+
+def build_silver(
+    spark: SparkSession, bronze: dict[str, DataFrame], database: str = SILVER, max_workers: int = 4
+) -> DataFrame:
+    """Replace the ten silver tables of the catalog from the bronze tables. The
+    consolidated table is partitioned by year and clustered. Returns
+    (tabela, linhas)."""
+    write_silver(bronze, CatalogTables(spark, database), max_workers)
+    return _counts(spark, database, SILVER_TABLES)
+
+
+def build_gold(spark: SparkSession, silver: str = SILVER, database: str = GOLD, max_workers: int = 4) -> DataFrame:
+    """Replace the three gold tables of the catalog from the silver tables.
+    Returns (tabela, linhas)."""
+    write_gold(CatalogTables(spark, silver), CatalogTables(spark, database), max_workers)
     return _counts(spark, database, GOLD_TABLES)
 
 
