@@ -13,12 +13,13 @@ and remembered, with a bound on how many words are kept.
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ SPACE = "▁"
 #: Spaces belong to the word after them; the last ones stand alone.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words and token pairs remembered by each worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Characters encoded before a batch of results is handed on.
 BATCH_CHARS = 4_000_000
 
@@ -186,10 +187,18 @@ class PieceCodec(dict):
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
-@lru_cache(maxsize=2)
-def load_codec(model_file: str) -> PieceCodec:
-    """One codec for each model file and worker."""
-    return PieceCodec(model_file)
+@contextmanager
+def open_codec(model_file: str) -> Iterator[PieceCodec]:
+    """A codec for one partition. Spark keeps idle workers for later tasks, so a
+    codec that outlived its partition would take up memory in each of them."""
+    codec = PieceCodec(model_file)
+    try:
+        yield codec
+    finally:
+        # Its states refer to each other, so only the collector frees them.
+        codec.__dict__.clear()
+        codec.clear()
+        gc.collect()
 
 
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,27 +210,26 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     be readable on every machine.
     """
 
+    def pack(codec: PieceCodec, keys: list, encoded: list[np.ndarray]) -> pa.RecordBatch:
+        ends = np.cumsum([0, *map(len, encoded)], dtype="int32")
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded)))
+        texts = pa.array([codec.decode(x) for x in encoded], pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), lists, texts], ["doc_id", "ids", "decoded"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = load_codec(model_file)
-
-        def pack(keys: list, encoded: list[np.ndarray]) -> pa.RecordBatch:
-            ends = np.cumsum([0, *map(len, encoded)], dtype="int32")
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded)))
-            texts = pa.array([codec.decode(x) for x in encoded], pa.string())
-            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), lists, texts], ["doc_id", "ids", "decoded"])
-
-        for batch in batches:
-            keys, encoded, chars = [], [], 0
-            for key, text in zip(batch.column(0), batch.column(1)):
-                text = text.as_py() or ""
-                keys.append(key.as_py())
-                encoded.append(codec.encode(text))
-                chars += len(text)
-                if chars >= BATCH_CHARS:
-                    yield pack(keys, encoded)
-                    keys, encoded, chars = [], [], 0
-            if keys:
-                yield pack(keys, encoded)
+        with open_codec(model_file) as codec:
+            for batch in batches:
+                keys, encoded, chars = [], [], 0
+                for key, text in zip(batch.column(0), batch.column(1)):
+                    text = text.as_py() or ""
+                    keys.append(key.as_py())
+                    encoded.append(codec.encode(text))
+                    chars += len(text)
+                    if chars >= BATCH_CHARS:
+                        yield pack(codec, keys, encoded)
+                        keys, encoded, chars = [], [], 0
+                if keys:
+                    yield pack(codec, keys, encoded)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "doc_id long, ids array<int>, decoded string")
