@@ -215,3 +215,23 @@ def test_known_tables(spark):
     table = spark.read.parquet(f"{root}/documents.parquet")
     texts = {r.doc_id: r.text for r in table.collect()}
     assert rows(group_similar(table), "n_shingles", "component_id") == brute.near_duplicates(texts)
+
+
+def test_stages_on_odd_tables(spark, tmp_path):
+    """Made-up rows with a column named like the stages' own, and none at all."""
+    from corpus_pipeline import STAGES
+
+    base = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, base, "en", "x"), (2, base + " more", "en", "x"), (3, " ".join(f"other{i}" for i in range(60)), "en", "x")]
+    schema = "doc_id long, text string, lang string, corpus_row string"
+    root = str(tmp_path)
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
+    spark.createDataFrame([("a", "nothing in common with these")], "item_id string, text string").write.parquet(f"{root}/benchmark.parquet")
+    for made in (rows, []):
+        docs = spark.createDataFrame(made, schema)
+        for n, (name, stage) in enumerate(STAGES):
+            stage(spark, docs, root).write.parquet(f"{root}/{len(made)}-{n}")
+            docs = spark.read.parquet(f"{root}/{len(made)}-{n}")
+            if name != STAGES[-1][0]:
+                assert docs.columns == ["doc_id", "text", "lang", "corpus_row"]
+        assert sorted(r.doc_id for r in docs.collect()) == ([1, 3] if made else [])
