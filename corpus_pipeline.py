@@ -1,15 +1,16 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes the documents that the one before it left and returns them
-with the same columns; the last one returns token ids. The first stage numbers
-the rows, and verdicts are matched by that number, so documents whose id is
-missing or repeated are judged each by its own text. Between stages the
+with the same columns; the last one returns token ids. Verdicts are matched by a
+row's place in its file, so documents whose id is missing or repeated are judged
+each by its own text. Between stages the
 documents are written as Parquet in the cluster's shared folder, so a lost
 executor never sets the run back by more than one stage.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,41 +22,47 @@ from leitura.llm.similar import group_similar
 from leitura.sources.workspace import materialize
 
 
-#: The column that numbers the rows.
-ROW = "corpus_row"
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and the name of that column, which no
+    other has. It is a hash of the row's file and place there, the same however
+    often and in whatever parts the files are read. Rows that come from no file are
+    written to one first."""
+    row = "corpus_row"
+    while row in docs.columns:
+        row += "_"
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(row)
+    try:
+        return docs.select("*", place), row
+    except AnalysisException:
+        return materialize(docs, "corpus-documents").select("*", place), row
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, written once so that it stays the
-    same however often the rows are read."""
-    return docs if ROW in docs.columns else materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-documents")
-
-
-def _only(docs: DataFrame, passed: DataFrame) -> DataFrame:
+def _only(numbered: DataFrame, row: str, passed: DataFrame) -> DataFrame:
     """The documents whose row number is the ``doc_id`` of a row in ``passed``."""
-    return docs.join(passed.select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(docs.columns)
+    return numbered.join(passed.select(F.col("doc_id").alias(row)), row, "left_semi").drop(row)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    docs = _numbered(docs)
-    labels = docs.select("doc_id", ROW).join(spark.read.parquet(f"{sf_dir}/labels.parquet"), "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
-    return _only(docs, judge_quality(docs, labels, id_col=ROW).where("kept"))
+    docs, row = _numbered(docs)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
+    labels = docs.select("doc_id", row).join(labels, "doc_id").select(F.col(row).alias("doc_id"), "quality")
+    return _only(docs, row, judge_quality(docs, labels, id_col=row).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id; one
     without an id only where none has any."""
-    docs = _numbered(docs)
-    groups = group_similar(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id").join(docs.select(ROW, "doc_id"), ROW)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
-    return _only(docs, groups.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{ROW}").alias("doc_id")))
+    docs, row = _numbered(docs)
+    groups = group_similar(docs, id_col=row).select(F.col("doc_id").alias(row), "component_id").join(docs.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    return _only(docs, row, groups.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{row}").alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents free of benchmark passages."""
-    docs = _numbered(docs)
-    return _only(docs, find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW).where("not contaminated"))
+    docs, row = _numbered(docs)
+    return _only(docs, row, find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=row).where("not contaminated"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
