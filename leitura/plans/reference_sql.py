@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` file holds the SELECT of one relation. Relations it
 reads that are defined by other files are listed in a ``-- requires:``
-header and inlined here as CTEs, in dependency order.
+header and inlined here as CTEs, in dependency order. A ``-- given:`` header
+lists job results that whoever runs the statement provides as views.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import re
 from functools import lru_cache
 from importlib import resources
 
-_REQUIRES = re.compile(r"^--\s*requires:\s*(.+)$", re.MULTILINE)
+_HEADER = r"^--\s*{}:\s*(.+)$"
 
 
 @lru_cache(maxsize=None)
@@ -25,20 +26,25 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def _requires(name: str) -> list[str]:
+def _listed(name: str, header: str) -> list[str]:
     out: list[str] = []
-    for m in _REQUIRES.finditer(_text(name)):
+    for m in re.finditer(_HEADER.format(header), _text(name), re.MULTILINE):
         out.extend(d.strip() for d in m.group(1).split(",") if d.strip())
     return out
 
 
+def given(name: str) -> list[str]:
+    """Job results that relation ``name`` reads, beside the source tables."""
+    return sorted({g for n in [name, *_ordered_deps(name)] for g in _listed(n, "given")})
+
+
 def _ordered_deps(name: str) -> list[str]:
     seen: list[str] = []
 
     def visit(n: str, stack: tuple[str, ...]) -> None:
         if n in stack:
             raise ValueError(f"cyclic reference SQL: {' -> '.join(stack + (n,))}")
-        for d in _requires(n):
+        for d in _listed(n, "requires"):
             visit(d, stack + (n,))
             if d not in seen:
                 seen.append(d)

@@ -1,4 +1,5 @@
--- requires: best_row_per_key, clean_students, weighted_indicator, unpivot_municipal_targets, latest_target, distinct_directory, targets_vs_results, pair_periods, indicator_evolution
+-- requires: best_row_per_key, clean_students, weighted_indicator, unpivot_municipal_targets, latest_target, distinct_directory, pair_periods, indicator_evolution
+-- given: targets_vs_results
 SELECT 'metas_resultados_municipio' AS tabela, 'total_registros' AS metrica, (SELECT count(*) FROM targets_vs_results) AS valor
 UNION ALL SELECT 'metas_resultados_municipio', 'indicador_nulo', (SELECT count(*) FROM targets_vs_results WHERE indicador_alfabetizacao IS NULL)
 UNION ALL SELECT 'metas_resultados_municipio', 'meta_nula', (SELECT count(*) FROM targets_vs_results WHERE meta_alfabetizacao IS NULL)

@@ -1,4 +1,5 @@
--- requires: best_row_per_key, clean_students, weighted_indicator, unpivot_municipal_targets, latest_target, distinct_directory, targets_vs_results
+-- requires: best_row_per_key, clean_students, weighted_indicator, unpivot_municipal_targets, latest_target, distinct_directory
+-- given: targets_vs_results
 SELECT count(*) AS total_registros,
        count(*) FILTER (WHERE indicador_alfabetizacao IS NULL) AS indicador_nulo,
        count(*) FILTER (WHERE meta_alfabetizacao IS NULL) AS meta_nula,

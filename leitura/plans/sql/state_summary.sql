@@ -1,4 +1,5 @@
--- requires: best_row_per_key, clean_students, weighted_indicator, unpivot_municipal_targets, latest_target, distinct_directory, targets_vs_results
+-- requires: best_row_per_key, clean_students, weighted_indicator, unpivot_municipal_targets, latest_target, distinct_directory
+-- given: targets_vs_results
 SELECT ano, sigla_uf, count(*) AS total_municipios,
        round((CAST(sum(CAST(indicador_alfabetizacao AS DECIMAL(18,2))) AS DOUBLE) / nullif(count(indicador_alfabetizacao), 0)) * 100.0) / 100.0 + 0.0 AS media_indicador,
        round((CAST(sum(CAST(meta_alfabetizacao AS DECIMAL(18,2))) AS DOUBLE) / nullif(count(meta_alfabetizacao), 0)) * 100.0) / 100.0 + 0.0 AS media_meta,

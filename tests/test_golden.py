@@ -90,3 +90,28 @@ def test_state_and_public_target_rules(spark):
     assert hit == [61.0, 62.0]
     assert out.where("meta_uf = 99.0").count() == 0
     assert out.where("rede = '2'").first().meta_uf is None
+
+
+def test_consolidated_columns(spark):
+    """All 33 columns, worked out by hand for one municipality and one that has nothing beside its indicator."""
+    levels = [float(i) for i in range(1, 10)]
+    results = spark.createDataFrame(
+        [(2024, "1100015", 2, "3", 51.5, 701.25, *levels), (2023, "1100015", 2, "3", 1.0, 1.0, *levels)],
+        "ano long, id_municipio string, serie long, rede string, taxa_alfabetizacao double, media_portugues double, "
+        + ", ".join(f"{c} double" for c in lit.LEVEL_COLUMNS),
+    )
+    town = [(2024, "1100015", "Municipal", 9.0, 4, 88.5, 50.0, 58.0, *[None] * 5), (2023, "1100015", "Estadual", 9.0, 1, 1.0, 2.0, 3.0, *[None] * 5)]
+    long_form = "ano_referencia long, rede string, ano_meta long, meta_alfabetizacao double"
+    state = spark.createDataFrame([(2024, "Pública", 2024, 62.0, "RO"), (2024, "Pública", 2025, 64.0, "AC")], long_form + ", sigla_uf string")
+    nation = spark.createDataFrame([(2024, "3", 2024, 63.0), (2024, "Pública", 2025, 66.0), (2023, "3", 2025, 1.0)], long_form)
+    found = lit.consolidated_municipality(
+        _indicator(spark).where("ano = 2024 and rede = '3' and id_municipio != '1100023'"), lit.clean_municipal_results(results), golden.directory(spark),
+        lit.unpivot_municipal_targets(spark.createDataFrame(town, golden.TARGETS_SCHEMA)), state, nation,
+    )
+    alfa = (2024, "1100015", "3", "Alfa", "RO", "Rondonia", "Norte", 0, 1, "69", 5, 4.0, 2.0, 50.0, 51.5, 701.25, *levels, 2024)
+    assert len(found.columns) == 33
+    assert rows_of(found) == [
+        (*alfa, 2024, 50.0, 88.5, 4, 62.0, 63.0, 0.0),
+        (*alfa, 2025, 58.0, 88.5, 4, None, 66.0, -8.0),
+        (2024, "9999999", "3", *[None] * 7, 1, 1.0, 1.0, 100.0, *[None] * 19),
+    ]
