@@ -73,7 +73,8 @@ class BlockReader(HTMLParser):
         self.blocks: list[tuple] = []
         self.open = [Element("")]
         self.parts: list[str] = []
-        self.linked, self.in_link = 0, False
+        #: How many elements were open where the current link began; 0 outside links.
+        self.linked, self.link = 0, 0
         #: Blocks of prose outside furniture so far, and whether an article began there.
         self.prose, self.begun = 0, False
 
@@ -98,11 +99,10 @@ class BlockReader(HTMLParser):
         if tag == "br":
             self.parts.append(" ")
         elif tag == "a":
-            self.in_link = True
+            self.link = len(self.open)
         if tag in INLINE or tag in VOID:
             return
         self.end_block()
-        self.in_link = False
         if tag == "p" and self.open[-1].tag == "p":
             self.open.pop()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
@@ -122,7 +122,7 @@ class BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.in_link = False
+            self.link = 0
         if tag in INLINE or tag in VOID:
             return
         self.end_block()
@@ -130,13 +130,23 @@ class BlockReader(HTMLParser):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 break
+        # A link that was never closed ends with the element it began in.
+        if len(self.open) < self.link:
+            self.link = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![…]>``, of which the parser only knows some kinds; the others are comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
             self.end_head()
         if not self.open[-1].silent:
             self.parts.append(data)
-            if self.in_link:
+            if self.link:
                 self.linked += len(data.split())
 
 

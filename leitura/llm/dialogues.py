@@ -17,12 +17,19 @@ from leitura.llm.expressions import let, starts
 TURNS = 64
 
 
+def _plain(text: Column) -> Column:
+    """``text`` in which nothing reads as a control mark: a backslash goes into
+    ``<|`` and ``|>``, and one more where some stand already, so that taking one
+    away gives the text back."""
+    return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|"), r"\|(\\*)>", r"|$1\\>")
+
+
 def _message(turn: Column, speaker: Column) -> Column:
     """Head and words of one turn, as a struct (head, words, own)."""
     own = turn["speaker"] == speaker
-    role = F.when(turn["speaker"] == "system", "system").when(own, "assistant").otherwise(F.concat(F.lit("user name="), turn["speaker"]))
+    role = F.when(turn["speaker"] == "system", "system").when(own, "assistant").otherwise(F.concat(F.lit("user name="), _plain(turn["speaker"])))
     return F.struct(
-        F.concat(F.lit("<|"), role, F.lit("|>\n")).alias("head"), F.concat(turn["text"], F.lit("<|end|>\n")).alias("words"), own.alias("own")
+        F.concat(F.lit("<|"), role, F.lit("|>\n")).alias("head"), F.concat(_plain(turn["text"]), F.lit("<|end|>\n")).alias("words"), own.alias("own")
     )
 
 
@@ -41,7 +48,8 @@ def rotate_speakers(messages: DataFrame) -> DataFrame:
     Messages without a turn number stand alone in parts of their own, below 0,
     after all system messages; a system message without one opens part 0. A
     NULL role speaks as ``unknown``, a NULL text is empty, and messages with no
-    conversation are left out.
+    conversation are left out. Control marks inside texts and names are written
+    with a backslash, so no message can pass for another turn.
     """
     clean = messages.where("conv_id is not null").select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")
