@@ -24,12 +24,12 @@ from leitura.sources.catalog import ensure_database
 from leitura.sources.progress import FollowedFiles
 from leitura.sources.tables import stream_location
 from leitura.sources.workspace import run_dir, shared_dir
-from leitura.streaming.dedup import best_of_log, log_best_records, merge_redeliveries
+from leitura.streaming.changelog import IndicatorHistory, utc_day
+from leitura.streaming.dedup import best_of_log, log_best_records, merge_redeliveries, record_rank
 from leitura.streaming.deliveries import DeliveryLog, delivery_runs
 from leitura.streaming.events import (
     LANDED_COLUMNS,
     RECORD_FIELDS,
-    STAMP,
     decode_events as decode,
     encode_events as encode,
     mark_decodable,
@@ -120,15 +120,19 @@ def compact_landed_events(spark: SparkSession, root: str, tamanho_alvo: int = TA
     return stream.compact(tamanho_alvo)
 
 
+def _delivery_home(spark: SparkSession, root: str, what: str) -> str:
+    """The folder of a job that follows the messages and their delivery log; a
+    fresh one when files of either have changed."""
+    base = FollowedFiles(spark, _home(spark, root, what), *stream_location(spark, root, EVENTS)).folder()
+    return FollowedFiles(spark, base, *stream_location(spark, root, DELIVERIES)).folder()
+
+
 def replay_delivery_log(spark: SparkSession, root: str, lote: int = 25, ocioso: float = IDLE_TIMEOUT) -> DataFrame:
     """Land the broker's deliveries by their log offsets, and report the runs that
     a consumer would have made that stops after ``ocioso`` seconds without any:
     deliveries, batches of ``lote`` messages, and rows landed and set aside."""
     src = Sources(spark, root)
-    # Changed messages or a changed log are landed anew.
-    base = FollowedFiles(spark, _home(spark, root, "replay"), *stream_location(spark, root, EVENTS)).folder()
-    base = FollowedFiles(spark, base, *stream_location(spark, root, DELIVERIES)).folder()
-    log = DeliveryLog(spark, base)
+    log = DeliveryLog(spark, _delivery_home(spark, root, "replay"))
     log.land(src.entregas, src.eventos, lote)
     return delivery_runs(log.deliveries(), lote, ocioso)
 
@@ -266,15 +270,7 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     messages, _ = decode(src.eventos.dropDuplicates(["message_id"]))
 
-    def last_if_null(c: str) -> list:
-        return [F.col(c).isNull(), F.col(c)]
-
-    # Smaller is better: the order in which redelivered copies are kept.
-    score = F.col("proficiencia")
-    order = [score.isNull(), F.isnan(score), F.when(~F.isnan(score), -score)]
-    for c in [*lit.STUDENT_TIES, STAMP]:
-        order += last_if_null(c)
-    rank = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)]).alias("rank")
+    rank = record_rank().alias("rank")
     arrived = F.unix_micros(F.col("arrival_time").cast("timestamp")).alias("arrived")
     deliveries = src.entregas.select("message_id", arrived).join(messages.select("message_id", "publish_time", *lit.STUDENT_KEY, rank), "message_id")
     deliveries = deliveries.withColumn("hour", F.floor(F.col("arrived") / 3_600_000_000))
@@ -289,8 +285,7 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     held = deliveries.withColumn("best_within", F.min("rank").over(within))
     held = held.join(hours, [F.col(c).eqNullSafe(F.col(f"h_{c}")) for c in [*lit.STUDENT_KEY, "hour"]])
     late = (F.col("best_before") < F.col("rank")) | (F.col("best_within") < F.col("rank"))
-    day = F.date_from_unix_date(F.floor(F.unix_micros("publish_time") / 86_400_000_000).cast("int"))
-    return held.groupBy(day.alias("dia")).agg(F.count(F.lit(1)).alias("entregas"), F.count_if(late).alias("atrasadas"))
+    return held.groupBy(utc_day("publish_time").alias("dia")).agg(F.count(F.lit(1)).alias("entregas"), F.count_if(late).alias("atrasadas"))
 
 
 # ----------------------------------------------------- incremental results
@@ -311,3 +306,19 @@ def stream_indicator(spark: SparkSession, root: str) -> DataFrame:
 def stream_yearly_quality(spark: SparkSession, root: str) -> DataFrame:
     """Yearly quality counts kept current over the deduplicated event stream."""
     return lit.yearly_quality(_current_students(spark, root))
+
+
+def indicator_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the municipal indicator current with the delivery log, and tell for each
+    day which counts and rates changed, from what to what.
+
+    Replaces ``silver.indicador_stream`` with the current indicator; the log of
+    changes is ``silver.indicador_stream_mudancas``.
+    """
+    src = Sources(spark, root)
+    history = IndicatorHistory(spark, _delivery_home(spark, root, "mudancas"))
+    history.update(src.entregas, src.eventos)
+    layers.publish(history.current(), layers.SILVER, "indicador_stream")
+    if not history.changes().isEmpty():
+        history.show(f"{layers.SILVER}.indicador_stream_mudancas")
+    return history.changes()
