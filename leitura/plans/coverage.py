@@ -20,7 +20,7 @@ from leitura.operators.metrics import weighted_sums
 from leitura.plans import literacy as lit
 from leitura.plans.sources import Sources
 from leitura.sources.tables import is_folder
-from leitura.sources.workspace import run_dir
+from leitura.sources.workspace import materialize, run_dir
 from leitura.sources.writers import write_partitioned
 
 #: Counted units and the column that names each.
@@ -56,14 +56,19 @@ class CoverageStore:
     def add(self, clean: DataFrame, directory: DataFrame) -> None:
         """Store the years found in ``clean`` (cleaned student rows), replacing
         what was known of them. Other years stay as they are."""
+        weights = ["peso_aluno", "registro_valido", "alfabetizado_calculado"]
         place = directory.groupBy("id_municipio").agg(F.min("nome_regiao").alias("nome_regiao"), F.min("sigla_uf").alias("sigla_uf"))
-        rows = joins.enrich(clean, place, ["id_municipio"])
-        units = F.array(*[F.struct(F.lit(unit).alias("unidade"), F.col(column).alias("id")) for unit, column in UNITS.items()])
-        seen = rows.select("ano", *_PLACE, F.inline(units)).where("id is not null")
-        # Schools and municipalities shrink to one row for each map task before they are exchanged.
-        seen = seen.groupBy("ano", "unidade", "id").agg(F.array_sort(F.collect_set(F.struct(*_PLACE))).alias("lugares"))
+        rows = joins.enrich(clean, place, ["id_municipio"]).select("ano", *_PLACE, *UNITS.values(), *weights)
+        # Read three times below; cleaning the records is the dear part.
+        rows = materialize(rows, "cobertura-registros")
+        here = F.struct(*_PLACE)
+        # A student has one row a year, so only schools and municipalities have to be gathered.
+        students = rows.select("ano", F.lit("alunos").alias("unidade"), F.col(UNITS["alunos"]).alias("id"), F.array(here).alias("lugares"))
+        others = F.array(*[F.struct(F.lit(unit).alias("unidade"), F.col(column).alias("id")) for unit, column in UNITS.items() if unit != "alunos"])
+        others = rows.select("ano", here.alias("here"), F.inline(others)).groupBy("ano", "unidade", "id").agg(F.array_sort(F.collect_set("here")).alias("lugares"))
+        seen = students.unionByName(others).where("id is not null")
         write_partitioned(seen.hint("rebalance", "ano"), f"{self.base}/vistos", "ano")
-        sums = rows.groupBy("ano", *_PLACE).agg(*weighted_sums("peso_aluno", "registro_valido", "alfabetizado_calculado")).drop("qtd_alunos")
+        sums = rows.groupBy("ano", *_PLACE).agg(*weighted_sums(*weights)).drop("qtd_alunos")
         write_partitioned(sums.hint("rebalance", "ano"), f"{self.base}/somas", "ano")
 
     def _read(self, name: str, schema: str, years: Sequence[int] | None) -> DataFrame:
