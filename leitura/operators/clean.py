@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,6 +82,19 @@ def keep_best(
     return df.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
+def keep_best_of_many(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``keep_best`` for large tables whose keys seldom repeat.
+
+    Cutting such a table down before the shuffle sorts whole input files and
+    removes next to nothing. Here rows are dealt out by key as they come and
+    sorted afterwards, in shares that shrink as the shuffle gets more
+    partitions. Only rows that lack part of their key, which all fall into the
+    same few groups, are cut down first.
+    """
+    complete = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    return keep_best(df.where(complete).repartition(*keys), keys, order).unionByName(keep_best(df.where(~complete), keys, order))
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Whole-row distinct; NULLs compare equal. Keys are not made unique."""
     return df.distinct()

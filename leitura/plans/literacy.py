@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leitura.functions import asc_nulls_last_all, best_score_first, decode_label, strip_ws
-from leitura.operators.clean import conform, flag_threshold, flag_valid, keep_best, official_flag
+from leitura.operators.clean import conform, flag_threshold, flag_valid, keep_best_of_many, official_flag
 from leitura.operators.joins import attach_by_rule, enrich
 from leitura.operators.metrics import (
     compare_to_target,
@@ -96,7 +96,7 @@ def student_order(extra: list | None = None) -> list:
 def best_student_rows(alunos: DataFrame) -> DataFrame:
     """The highest-scoring raw record per (id_aluno, ano), with a total tie
     order; the 11 record columns unchanged."""
-    return keep_best(alunos.select(*STUDENT_COLUMNS), STUDENT_KEY, student_order())
+    return keep_best_of_many(alunos.select(*STUDENT_COLUMNS), STUDENT_KEY, student_order())
 
 
 def flag_students(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -34,9 +34,11 @@ def test_no_python_in_batch_plans(spark, sf001, name):
 
 def test_best_row_is_a_partial_and_final_top1(spark, sf001):
     plan = _plan(lit.clean_students(Sources(spark, sf001).alunos))
-    assert plan.count("WindowGroupLimit") == 2
-    above, below = plan.split("Exchange hashpartitioning(", 1)
-    assert "WindowGroupLimit" in above and "WindowGroupLimit" in below
+    # Records with a whole key are exchanged before they are sorted, others cut down first.
+    assert plan.count("WindowGroupLimit") == 3
+    above, whole, lacking = plan.split("Exchange hashpartitioning(")
+    assert "WindowGroupLimit" in above and "Sort" not in whole.split("FileScan")[0]
+    assert "WindowGroupLimit" in whole.split("FileScan")[1] and "WindowGroupLimit" in lacking
 
 
 def test_indicator_aggregates_partially_before_the_shuffle(spark, sf001):
