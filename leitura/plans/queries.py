@@ -402,7 +402,8 @@ def municipality_vs_state(spark: SparkSession, root: str) -> DataFrame:
     rate.
     """
     src = Sources(spark, root)
-    sums = _fine_sums(_clean(src))
+    # Read twice below; the students behind the sums are cleaned once.
+    sums = materialize(_fine_sums(_clean(src)), "municipality_vs_state/somas")
     states = lit.unit_attribute(src.diretorio, "sigla_uf")
     with_state = joins.enrich(sums, states, ["id_municipio"])
     state_rate = (

@@ -60,3 +60,7 @@ def test_projection_and_filters_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<ano:bigint>" in scan
     plan = _plan(queries.filter_by_dimension(spark, sf001, sigla_uf="EW"))
     assert "PushedFilters: [IsNotNull(ano), EqualTo(ano,2024)" in plan
+
+
+def test_state_comparison_cleans_the_students_once(spark, sf001):
+    assert "WindowGroupLimit" not in _plan(queries.municipality_vs_state(spark, sf001))
