@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,30 @@ from pyspark.sql import functions as F
 from leitura.sources.catalog import register_external
 
 
+#: Partitions that a task writes side by side; with more, it sorts the rest of its rows.
+OPEN_PARTITIONS = 8
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+_lock = Lock()
+_before: list[str] = []
+
+
+@contextmanager
+def _unsorted(spark: SparkSession) -> Iterator[None]:
+    """Writes begun inside keep a file open for each partition instead of sorting
+    all rows of a task by partition. Writes may overlap; the last one to end puts
+    the session's own setting back."""
+    with _lock:
+        _before.append(_before[0] if _before else spark.conf.get(_WRITERS))
+        spark.conf.set(_WRITERS, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        with _lock:
+            own = _before.pop()
+            if not _before:
+                spark.conf.set(_WRITERS, own)
+
+
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write Hive-style ``column=value/`` folders, replacing only the
     partitions present in ``df`` and leaving the others untouched.
@@ -18,12 +44,13 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     Rows with a NULL partition value go to Spark's default partition
     (read back as NULL), never dropped.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    with _unsorted(df.sparkSession):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(path)
+        )
 
 
 def write_flat(df: DataFrame, path: str) -> None:

@@ -175,3 +175,14 @@ def test_skipped_source_need_not_exist(spark, tmp_path):
 
     spec = SourceSpec(name="gone", source=str(tmp_path / "gone"), partition_column="ano", skip=True)
     assert [tuple(r) for r in ingest(spark, [spec], str(tmp_path)).collect()] == [("gone", None, True, True)]
+
+
+def test_partitioned_write_does_not_sort(spark, tmp_path):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "if(id % 4 = 3, null, id % 4) AS ano")
+    write_partitioned(rows, str(tmp_path / "t"), "ano")
+    ran = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in ran and "Sort" not in ran
+    assert spark.conf.get(key) == before
+    assert sorted(spark.read.parquet(str(tmp_path / "t")).collect(), key=lambda r: r.id) == rows.collect()
