@@ -52,8 +52,9 @@ class DeliveryLog:
                 return landed
             span = self.spark.createDataFrame(ends, "log_partition long, begin long, end long")
             now = deliveries.join(span, "log_partition").where((F.col("log_offset") >= F.col("begin")) & (F.col("log_offset") < F.col("end")))
-            now = now.select("message_id", "arrival_time").join(messages, "message_id").repartitionByRange("arrival_time").sortWithinPartitions("arrival_time")
+            now = now.select("message_id", "arrival_time").join(messages, "message_id").repartitionByRange("arrival_time").sortWithinPartitions("arrival_time").persist()
             landed += sum(write_batch(now, number, f"{self.base}/entregas", f"{self.base}/quarentena", ["arrival_time"], messages_per_file))
+            now.unpersist()
             confirmed = span.select(F.lit(number).cast("long").alias("passo"), "log_partition", F.col("end").alias("proximo"))
             confirmed.coalesce(1).write.mode("append").parquet(f"{self.base}/offsets")
 
