@@ -3,11 +3,14 @@
 The log says which message was delivered when, and counts the deliveries of each
 log partition. That count is the progress record: it moves on after a batch is
 written, and a batch repeated after a stop replaces its own files.
+
+Batches are small and logs are long, so a file holds many batches; each row says
+which one it came in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leitura.sources.tables import is_folder
@@ -19,6 +22,14 @@ STEP = 10_000_000
 SECOND = 1_000_000
 
 
+def batch_of(size: int) -> Column:
+    """Number of the batch that each row belongs to: up to ``size`` rows that follow
+    each other within a partition."""
+    row = F.monotonically_increasing_id()
+    place = row.bitwiseAND(2**33 - 1)  # the partition is in the bits above
+    return row - place % size
+
+
 class DeliveryLog:
     """Landed deliveries and offsets in the folder ``base``."""
 
@@ -32,8 +43,9 @@ class DeliveryLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.base}/offsets")
 
-    def land(self, deliveries: DataFrame, messages: DataFrame, messages_per_file: int | None = None, step: int = STEP) -> int:
-        """Land all deliveries from the recorded offsets on; returns how many.
+    def land(self, deliveries: DataFrame, messages: DataFrame, batch_size: int = 25, step: int = STEP) -> int:
+        """Land all deliveries from the recorded offsets on, in batches of up to
+        ``batch_size`` messages (column ``remessa``); returns how many.
 
         ``messages`` may repeat a message; its copies are one. Deliveries whose
         message is absent are passed over.
@@ -52,8 +64,9 @@ class DeliveryLog:
                 return landed
             span = self.spark.createDataFrame(ends, "log_partition long, begin long, end long")
             now = deliveries.join(span, "log_partition").where((F.col("log_offset") >= F.col("begin")) & (F.col("log_offset") < F.col("end")))
-            now = now.select("message_id", "arrival_time").join(messages, "message_id").repartitionByRange("arrival_time").sortWithinPartitions("arrival_time").persist()
-            landed += sum(write_batch(now, number, f"{self.base}/entregas", f"{self.base}/quarentena", ["arrival_time"], messages_per_file))
+            now = now.select("message_id", "arrival_time").join(messages, "message_id").repartitionByRange("arrival_time").sortWithinPartitions("arrival_time")
+            now = now.withColumn("remessa", batch_of(batch_size)).persist()
+            landed += sum(write_batch(now, number, f"{self.base}/entregas", f"{self.base}/quarentena", ["arrival_time", "remessa"]))
             now.unpersist()
             confirmed = span.select(F.lit(number).cast("long").alias("passo"), "log_partition", F.col("end").alias("proximo"))
             confirmed.coalesce(1).write.mode("append").parquet(f"{self.base}/offsets")

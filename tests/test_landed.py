@@ -131,6 +131,17 @@ def test_replay_resumes_after_a_stop(spark, root, monkeypatch):
     assert log.deliveries().where(F.col("decodificada")).count() == 90 and log.land(source, messages) == 0
 
 
+def test_a_file_holds_many_batches_of_the_delivery_log(spark, root):
+    # Every tenth message is cut off on purpose.
+    _write_events(spark, f"{root}/events", [(i, b"{") if i % 10 == 0 else m for i, m in enumerate(_messages(range(90)))])
+    _deliveries(spark, root, [(i, i % 3, i // 3, i) for i in range(90)])
+    DeliveryLog(spark, f"{root}/log").land(spark.read.parquet(f"{root}/entregas_eventos.parquet"), spark.read.parquet(f"{root}/events"), 2)
+    good, bad = (spark.read.parquet(f"{root}/log/{part}") for part in ("entregas", "quarentena"))
+    batches = Counter(r.remessa for r in good.select("remessa").union(bad.select("remessa")).collect())
+    assert sum(batches.values()) == 90 and max(batches.values()) == 2 and bad.count() == 9
+    assert len(good.inputFiles()) < len(batches) / 2
+
+
 def test_runs_against_a_plain_loop(spark):
     import random
 
