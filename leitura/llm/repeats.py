@@ -10,7 +10,9 @@ short list of blocks of neighbouring windows. Then:
 2. blocks that agree in full (from their first unit to their last) with one of
    an earlier document are repeats as a whole: this settles the inside of long
    copied passages and all but the first copy of any text;
-3. only blocks on the edge of a match are compared window by window.
+3. only blocks on the edge of a match are compared window by window. A window
+   reaches far to the left or to the right of its anchor, so it can only occur
+   twice if its anchor does with that much text on this side; the others are left out.
 
 Texts are read again for each step rather than sent around; bit tables of a
 fixed size tell each reader what concerns it.
@@ -92,6 +94,8 @@ class Slab:
     def __init__(self, texts: list[bytes], units: Units):
         values, self.lengths = units.read(texts)
         grams = refine(values, units.depth, units.gram)
+        self.units, self.grams = units, grams
+        del values
         self.windows = refine(grams, units.gram, units.window)
         self.begin = np.cumsum(self.lengths) - self.lengths
         at = ranges(self.begin, np.maximum(self.lengths - units.window + 1, 0))
@@ -100,13 +104,31 @@ class Slab:
         anchors = (least[at] & PLACE).astype("int64")
         first = np.flatnonzero(np.diff(anchors, prepend=-1))
         self.at, self.count = at[first], np.diff(first, append=len(at))
-        self.anchor = grams[anchors[first]]
+        self.place = anchors[first]
+        self.anchor = grams[self.place]
         # A block spans less than two windows: its first and last cover it all.
         ends = self.windows[self.at + self.count - 1]
         self.whole = mix(mix(self.windows[self.at], ends), self.count.astype("uint64"))
         self.doc = np.searchsorted(self.begin, self.at, "right") - 1
         self.start = self.at - self.begin[self.doc]
 
+    def sides(self, blocks: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+        """Half of what a window has beside its anchor, rounded up, and for each
+        block the hashes of its anchor with so many units before and behind it. Each
+        window covers one of the two: the first if it starts that far before the
+        anchor, else the second."""
+        gram = self.units.gram
+        half = -(-(self.units.window - gram) // 2)
+
+        def stretch(at: np.ndarray) -> np.ndarray:
+            found = self.grams[at]
+            for step in [*range(gram, half, gram), half]:
+                found = mix(found, self.grams[at + step])
+            return found
+
+        # Before the first unit there is nothing to cover; any value will do.
+        return half, stretch(np.maximum(self.place[blocks] - half, 0)), ~stretch(self.place[blocks])
+
     def repeated_inside(self) -> np.ndarray:
         """Places (in the slab) of windows that start earlier in their own text."""
         order = np.lexsort((self.anchor, self.doc))
@@ -156,11 +178,20 @@ def _place(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(doc_id.astype("int64").view("uint64"), start.astype("uint64"))
 
 
-def _edge_windows(ids: np.ndarray, s: Slab, edges: BitTable) -> tuple[np.ndarray, ...]:
-    """Of the blocks in the table ``edges``: each window's anchor and hash, its
-    text and its start there."""
-    i = np.flatnonzero(edges.has(_place(ids[s.doc], s.start)))
+def _edge_blocks(ids: np.ndarray, s: Slab, edges: BitTable) -> np.ndarray:
+    """The blocks in the table ``edges``."""
+    return np.flatnonzero(edges.has(_place(ids[s.doc], s.start)))
+
+
+def _edge_windows(ids: np.ndarray, s: Slab, edges: BitTable, sides: BitTable) -> tuple[np.ndarray, ...]:
+    """Of the blocks in the table ``edges``: the anchor and hash of each window whose
+    side of the anchor is in the table ``sides``, its text and its start there."""
+    i = _edge_blocks(ids, s, edges)
+    half, before, behind = s.sides(i)
     at, block = ranges(s.at[i], s.count[i]), np.repeat(i, s.count[i])
+    early = s.place[block] - at >= half
+    may = np.where(early, np.repeat(sides.has(before), s.count[i]), np.repeat(sides.has(behind), s.count[i]))
+    at, block = at[may], block[may]
     return s.anchor[block], s.windows[at], s.doc[block], at - s.begin[s.doc[block]]
 
 
@@ -188,9 +219,18 @@ def repeated_elsewhere(texts: DataFrame, units: Units) -> DataFrame:
 
     edges = build_table(left.join(mixed, "anchor", "left_semi").select("doc_id", "start"), places)
 
+    def edge_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch, slab in slabs(batches):
+            s = Slab(slab, units)
+            i = _edge_blocks(batch.column(0).to_numpy(), s, edges)
+            _, before, behind = s.sides(i)
+            yield once_per_text(np.concatenate([before, behind]), np.tile(s.doc[i], 2))
+
+    sides = build_table(texts, edge_sides, 2)
+
     def edge_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch, slab in slabs(batches):
-            _, key, doc, _ = _edge_windows(batch.column(0).to_numpy(), Slab(slab, units), edges)
+            _, key, doc, _ = _edge_windows(batch.column(0).to_numpy(), Slab(slab, units), edges, sides)
             yield once_per_text(key, doc)
 
     twice = build_table(texts, edge_keys, 2)
@@ -198,7 +238,7 @@ def repeated_elsewhere(texts: DataFrame, units: Units) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, slab in slabs(batches):
             ids = batch.column(0).to_numpy()
-            anchor, key, doc, start = _edge_windows(ids, Slab(slab, units), edges)
+            anchor, key, doc, start = _edge_windows(ids, Slab(slab, units), edges, sides)
             i = np.flatnonzero(twice.has(key))
             yield _table(anchor=anchor[i], key=key[i], doc_id=ids[doc[i]], start=start[i].astype("int32"))
 

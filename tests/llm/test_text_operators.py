@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from corpus_pipeline import drop_contaminated, drop_low_quality, drop_near_dupli
 from leitura.llm.boilerplate import extract_main_text, main_text, train
 from leitura.llm.decontaminate import find_contamination
 from leitura.llm.dialogues import rotate_speakers
-from leitura.llm.passages import remove_repeated_passages
+from leitura.llm.passages import Words, remove_repeated_passages
 from leitura.llm.pieces import encode_texts, standard_model
 from leitura.llm.privacy import find_personal_data, redact_documents
 from leitura.llm.quality import certified_levels, judge_quality
+from leitura.llm.repeats import Slab, ranges
 from leitura.llm.similar import group_similar, link_similar
-from leitura.llm.substrings import remove_repeated_substrings
+from leitura.llm.substrings import Bytes, remove_repeated_substrings
 from leitura.llm.urls import UrlRule, judge_urls
 from leitura.sources.workspace import materialize
 from tests.llm import brute
@@ -54,6 +56,31 @@ def rows(df, *columns) -> dict:
     return {r[0]: tuple(r)[1:] for r in df.select("doc_id", *columns).collect()}
 
 
+@pytest.mark.parametrize("units", [Bytes(100, 32), Bytes(75, 32), Words(20, 8), Words(9, 8)])
+def test_edges_are_compared_only_where_the_text_beside_an_anchor_repeats(units):
+    pick = random.Random(5)
+    say = lambda n: " ".join(str(pick.randrange(10**6)) for _ in range(n))
+    short, long = say(8), say(60)
+    apart = [f"{say(50)} {short} {say(50)}".encode() for _ in range(2)]
+    both = [f"{say(50)} {long} {say(50)}".encode() for _ in range(2)]
+
+    def shared(texts):
+        first, second = (Slab([text], units) for text in texts)
+        _, before, behind = first.sides(np.arange(len(first.at)))
+        _, *other = second.sides(np.arange(len(second.at)))
+        half, other = -(-(units.window - units.gram) // 2), np.concatenate(other)
+        at, block = ranges(first.at, first.count), np.repeat(np.arange(len(first.at)), first.count)
+        side = np.where(first.place[block] - at >= half, before[block], behind[block])
+        return np.isin(side, other), np.isin(first.windows[at], second.windows[ranges(second.at, second.count)])
+
+    near, same = shared(both)
+    assert same.any() and near[same].all() and near.sum() < len(near)
+    if units.window - units.gram > 10:
+        near, same = shared(apart)
+        assert not same.any() and not near.any()
+
+
+
 def test_repeated_passages(docs, texts):
     found = remove_repeated_passages(docs).withColumn("sha", F.sha2("kept", 256))
     assert rows(found, "n_words", "n_removed", "sha") == brute.repeated_words(texts)
