@@ -108,6 +108,23 @@ def test_links_within_a_group(spark):
     assert {(a, b) for a in node for b in node if a < b and (node[a] == node[b] or {node[a], node[b]} in found)} == want
 
 
+def test_texts_that_cannot_be_similar_stay_where_they_are(spark, monkeypatch):
+    # Made-up long texts that share most of their words, but too few.
+    say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    table = spark.createDataFrame([(i, f"{say('common', 2460)} {say(name, 540)}") for i, name in enumerate("abc")], "doc_id long, text string")
+    moved = []
+
+    def count(df, label):
+        written = materialize(df, label)
+        if "text" in written.columns:
+            moved.append(written.count())
+        return written
+
+    monkeypatch.setattr("leitura.llm.similar.materialize", count)
+    assert [r.component_id for r in group_similar(table).orderBy("doc_id").collect()] == [0, 1, 2]
+    assert moved and not any(moved)
+
+
 def test_contamination(spark, docs, texts):
     items = {1: texts[8][200:900], 20: "one TWO", 3: None, 4: "", 5: texts[13][:300]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
