@@ -1,9 +1,9 @@
 """Bit tables: which values does a large data set hold, or hold repeatedly?
 
-A table has one bit for each group of hash values and always the same size, so
-it can go to every task. It never misses a value; now and then it names one
-that isn't there, so it may thin out rows before an exchange but decides
-nothing by itself.
+A table has one bit for each group of hash values, at least ROOM for each value
+it holds, and no more than fits in every task. It never misses a value; now and
+then it names one that isn't there, so it may thin out rows before an exchange
+but decides nothing by itself.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-#: Bits of each table, as a power of two (8 MB).
-SIZE = 26
+#: Least and most bits of a table, as powers of two (8 and 64 MB).
+SIZE, LARGEST = 26, 29
+#: Bits for each value, up to the largest table: of other values it then names one in eight at most.
+ROOM = 8
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 BATCH_BYTES = 2 * 2**20
 
@@ -43,11 +45,20 @@ def spread(values: np.ndarray) -> np.ndarray:
 
 
 class BitTable:
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    """A part for each share of the values, dealt out by their first bits. A part's
+    length is a power of two."""
+
+    def __init__(self, parts: list[bytes]):
+        self.bits = np.frombuffer(b"".join(parts), "uint8")
+        sizes = np.array([8 * len(p) for p in parts], "uint64")
+        self.begin = np.cumsum(sizes) - sizes
+        self.deal = np.uint64(len(parts).bit_length() - 1)
+        self.skip = np.uint64(64) - np.log2(sizes).astype("uint64")
 
     def has(self, values: np.ndarray) -> np.ndarray:
-        at = spread(values) >> np.uint64(64 - SIZE)
+        key = spread(values)
+        share = (key >> (np.uint64(64) - self.deal)).astype("int64")
+        at = self.begin[share] + ((key << self.deal) >> self.skip[share])
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype("uint8")) & 1 == 1
 
 
@@ -58,8 +69,8 @@ def build_table(
     over all the arrays that ``values`` makes of ``rows``.
 
     Values travel as packed arrays of four bytes each, dealt out by their
-    first bits; each task turns its share into its part of the table. The
-    share shrinks as spark.sql.shuffle.partitions grows.
+    first bits; each task turns its share into its part of the table, as large as
+    its values need. The share shrinks as spark.sql.shuffle.partitions grows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     deal = min(max((partitions - 1).bit_length(), 4), SIZE - 6)
@@ -78,16 +89,16 @@ def build_table(
         keys = np.sort(np.frombuffer(b"".join(table["keys"].to_pylist()), "uint32"))
         if at_least > 1:
             keys = keys[1:][keys[1:] == keys[:-1]]
-        bits = np.zeros(2 ** (SIZE - deal), bool)
-        bits[keys >> np.uint32(32 - SIZE + deal)] = True
+        needed = (ROOM * len(np.unique(keys))).bit_length()
+        size = min(max(needed, SIZE - deal), LARGEST - deal)
+        bits = np.zeros(2**size, bool)
+        bits[keys >> np.uint32(32 - size)] = True
         return pa.table({"share": pa.array([share[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
     packed = rows.mapInArrow(pack, "share int, keys binary")
     parts = packed.groupBy("share").applyInArrow(part, "share int, bits binary").toArrow()
-    table = np.zeros((2**deal, 2 ** (SIZE - deal - 3)), "uint8")
-    for share, bits in zip(parts["share"].to_pylist(), parts["bits"].to_pylist()):
-        table[share] = np.frombuffer(bits, "uint8")
-    return BitTable(table.ravel())
+    found = dict(zip(parts["share"].to_pylist(), parts["bits"].to_pylist()))
+    return BitTable([found.get(share, bytes(8)) for share in range(2**deal)])
 
 
 def once_per_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
