@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leitura.llm.tables import BitTable, build_table, id_table, once_per_text, pick
+from leitura.llm.tables import BitTable, build_table, id_table, once_per_text, pick, small_batches
 from leitura.sources.workspace import materialize
 
 #: Bytes of text worked on at a time; a longer document is taken whole.
@@ -254,12 +254,13 @@ def without_repeats(
     """What ``report`` makes of the rows, their texts and, for each text,
     whether each of its units lies in a repeated window."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    runs = repeated_elsewhere(texts.where("doc_id is not null and text is not null"), units)
-    runs = materialize(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs")), "repeat-runs")
+    with small_batches(docs.sparkSession):
+        runs = repeated_elsewhere(texts.where("doc_id is not null and text is not null"), units)
+        runs = materialize(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs")), "repeat-runs")
 
-    # Only texts that share something have to meet their runs; the others are
-    # finished where they are read.
-    concerned = id_table(runs.select("doc_id"))
+        # Only texts that share something have to meet their runs; the others are
+        # finished where they are read.
+        concerned = id_table(runs.select("doc_id"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, slab in slabs(batches):
